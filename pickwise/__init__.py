@@ -8,3 +8,11 @@ grouped by season and user, so one run serves every league and user.
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package run inside Python workers (pandas UDFs); shipping
+# them by value means workers need no copy of the package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

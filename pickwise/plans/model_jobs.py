@@ -29,7 +29,7 @@ def _draft_inputs(t, v):
 def _training(spark: SparkSession, tables_dir: str):
     t = tables(spark, tables_dir)
     v = view(t)
-    deltas = ch.pair_deltas(ch.logged_choices(t.choices), ch.season_features(v))
+    deltas = ch.pair_deltas(ch.logged_choices(t.choices), ch.season_features(v)).persist()
     _, fallback = _draft_inputs(t, v)
     picks = drafts.pick_features(fallback, t.draft_history, v)
     ts = L.training_set(ch.choice_pairs(deltas), drafts.draft_pairs(picks))
@@ -74,11 +74,12 @@ def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prepare(spark: SparkSession, tables_dir: str, seed: int = SPLIT_SEED):
     """Trainable rows with split, folds and standardized features, persisted for the fits."""
     t, deltas, ts = _training(spark, tables_dir)
-    rows = ts.where(F.col("trainable")).drop("trainable")
+    rows = ts.where(F.col("trainable")).drop("trainable").persist()
     moments = L.feature_moments(rows).cache()
     order = L.pair_order(rows, seed)
     split = L.with_split(rows, order)
     z = L.standardized(split, moments).checkpoint()
+    rows.unpersist()
     return t, deltas, moments, z
 
 

@@ -89,6 +89,7 @@ RANK_POOL = 60
 RANK_CUT = 40
 NAMED_RANK_CUT = 60
 BLEND_STAT_WEIGHT = 0.65
+BLEND_WINS_WEIGHT = 0.35
 BIG_MOVE = 3
 MATCHUP_MIN_GAMES = 15
 MATCHUP_POOL = 100

@@ -124,7 +124,7 @@ def blended_ranking(pools: DataFrame, models: DataFrame, users: DataFrame, cut:
             F.get(F.col("t"), i).alias("expected_wins"),
             round_half_up(
                 F.lit(K.BLEND_STAT_WEIGHT) * (F.lit(1.0) - (p["stat_rank"] - 1) / n)
-                + F.lit(1.0 - K.BLEND_STAT_WEIGHT) * F.get(F.col("t"), i) / t_div,
+                + F.lit(K.BLEND_WINS_WEIGHT) * F.get(F.col("t"), i) / t_div,
                 9,
             ).alias("blend"),
         ),

@@ -30,12 +30,16 @@ def _std(w: Column) -> Column:
     return F.when(w["std"].isNull() | (w["std"] == 0), F.lit(1.0)).otherwise(w["std"])
 
 
-def utility(weights: Column, features: Column) -> Column:
-    """u = sum(coef * x / std) over the model's weights; ``features`` maps delta name -> value."""
+def aligned_weights(weights: Column) -> Column:
+    """The model's weights reordered to the fixed feature order (one lookup per feature, once per model)."""
+    names = F.array(*[F.lit(d) for d in K.DELTA_FEATURES])
+    return F.transform(names, lambda f: F.get(F.filter(weights, lambda w: w["feature"] == f), 0))
+
+
+def utility(aligned: Column, x: Column) -> Column:
+    """u = sum(coef * x / std) with ``x`` the player's features in the fixed order."""
     return F.aggregate(
-        weights,
-        F.lit(0.0),
-        lambda acc, w: acc + w["coef"] * F.try_element_at(features, w["feature"]) / _std(w),
+        F.zip_with(x, aligned, lambda v, w: w["coef"] * v / _std(w)), F.lit(0.0), lambda acc, t: acc + t
     )
 
 
@@ -45,9 +49,9 @@ def offset(intercept: Column, weights: Column) -> Column:
 
 
 def pool_arrays(pool: DataFrame, view: DataFrame) -> DataFrame:
-    """One row per season: its pool players with rank, name, score and feature map, by rank."""
+    """One row per season: its pool players with rank, name, score and features, by rank."""
     feats = view.select("player_id", "season", *player_features())
-    fmap = feature_map()
+    x = F.array(*[F.col(f) for f in K.PLAYER_FEATURES])
     rows = pool.select("season", "player_id", "stat_rank", "name", "score").join(feats, ["player_id", "season"]).select(
         "season",
         F.struct(
@@ -55,7 +59,7 @@ def pool_arrays(pool: DataFrame, view: DataFrame) -> DataFrame:
             "player_id",
             "name",
             F.col("score").alias("score"),
-            fmap.alias("features"),
+            x.alias("x"),
         ).alias("p"),
     )
     by_rank = F.array_sort(
@@ -64,16 +68,24 @@ def pool_arrays(pool: DataFrame, view: DataFrame) -> DataFrame:
     return rows.groupBy("season").agg(by_rank.alias("pool"))
 
 
-def expected_wins_in_row(pool: Column, weights: Column, intercept: Column) -> Column:
-    """Per pool player the expected round-robin wins, as an array aligned with ``pool``."""
-    c = offset(intercept, weights)
-    with_u = F.transform(
-        pool, lambda p: F.struct(p["stat_rank"].alias("r"), utility(weights, p["features"]).alias("u"))
+def with_expected_wins(df: DataFrame, out: str = "t") -> DataFrame:
+    """Adds ``out``: per pool player the expected round-robin wins, aligned with ``pool``.
+
+    Utilities and the offset are materialised as columns first, so the
+    pairwise pass reads them instead of recomputing them for every pair.
+    """
+    staged = df.withColumn("_c", offset(F.col("intercept"), F.col("weights"))).withColumn(
+        "_wa", aligned_weights(F.col("weights"))
+    )
+    staged = staged.withColumn(
+        "_ur",
+        F.transform("pool", lambda p: F.struct(p["stat_rank"].alias("r"), utility(F.col("_wa"), p["x"]).alias("u"))),
     )
+    c = F.col("_c")
 
     def wins(p):
         return F.aggregate(
-            with_u,
+            F.col("_ur"),
             F.lit(0.0),
             lambda acc, q: acc
             + F.when(q["r"] > p["r"], sigmoid(c + p["u"] - q["u"]))
@@ -81,13 +93,12 @@ def expected_wins_in_row(pool: Column, weights: Column, intercept: Column) -> Co
             .otherwise(F.lit(0.0)),
         )
 
-    return F.transform(with_u, wins)
+    return staged.withColumn(out, F.transform(F.col("_ur"), wins)).drop("_c", "_wa", "_ur")
 
 
 def round_robin(pools: DataFrame, models: DataFrame) -> DataFrame:
     """Per user and pool player: expected wins when every pool pair is scored once."""
-    j = models.join(F.broadcast(pools), "season")
-    j = j.select("user_id", "season", "pool", expected_wins_in_row(F.col("pool"), F.col("weights"), F.col("intercept")).alias("t"))
+    j = with_expected_wins(models.join(F.broadcast(pools), "season"))
     rows = j.select("user_id", "season", F.posexplode("pool").alias("_i", "p"), "t")
     return rows.select(
         "user_id",
@@ -108,9 +119,11 @@ def blended_ranking(pools: DataFrame, models: DataFrame, users: DataFrame, cut:
     j = users.select("user_id", "season").join(models, ["user_id", "season"], "left").join(
         F.broadcast(pools), "season"
     )
-    has_model = F.col("weights").isNotNull()
-    t = F.when(has_model, expected_wins_in_row(F.col("pool"), F.col("weights"), F.col("intercept")))
-    j = j.select("user_id", "season", "pool", t.alias("t"), F.coalesce(F.col("confidence"), F.lit("NO MODEL")).alias("confidence"))
+    j = with_expected_wins(j)
+    j = j.select(
+        "user_id", "season", "pool", F.when(F.col("weights").isNotNull(), F.col("t")).alias("t"),
+        F.coalesce(F.col("confidence"), F.lit("NO MODEL")).alias("confidence"),
+    )
     n = F.size("pool").cast("double")
     t_max = F.array_max("t")
     t_div = F.when((t_max.isNull()) | (t_max == 0), F.lit(1.0)).otherwise(t_max)

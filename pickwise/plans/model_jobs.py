@@ -98,10 +98,19 @@ def stratified_split(spark: SparkSession, tables_dir: str, seed: int = SPLIT_SEE
     return split.select(*L.PAIR_KEY, "label", "side")
 
 
+def fit_models(z: DataFrame, folds: bool, curve: bool) -> DataFrame:
+    """Every main model, and optionally the fold and learning-curve models, in one fit.
+
+    All start from zero: a warm start from the main model helps the large fold
+    models but sends the small learning-curve sizes far from their optimum.
+    """
+    rows = L.expand_to_models(z, L.model_memberships(True, folds, curve))
+    return L.fit_logistic(rows).cache()
+
+
 def _main_fit(z: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Fits the main models and measures train and test accuracy (4 dp)."""
-    model_rows = L.expand_to_models(z, L.model_memberships(True, False, False))
-    params = L.fit_logistic(model_rows).where(F.col("fold") == L.MAIN_FOLD).cache()
+    params = fit_models(z, folds=False, curve=False)
     keyed = z.withColumn("fold", F.lit(L.MAIN_FOLD)).withColumn("size", F.lit(L.FULL_SIZE))
     pred = L.predictions(keyed, params.drop("iterations"), L.MODEL_KEY)
     acc = L.weighted_accuracy(pred, ["user_id", "side"], "acc")
@@ -139,8 +148,7 @@ def _fold_accuracy(z: DataFrame, params: DataFrame, sizes: list[int]) -> DataFra
 def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per trainable user the mean accuracy over five folds of pairs."""
     _, _, _, z = prepare(spark, tables_dir)
-    model_rows = L.expand_to_models(z, L.model_memberships(False, True, False))
-    params = L.fit_logistic(model_rows).cache()
+    params = fit_models(z, folds=True, curve=False)
     acc = _fold_accuracy(z, params, [L.FULL_SIZE])
     return acc.groupBy("user_id").agg(
         F.count(F.lit(1)).cast("int").alias("folds"), F.avg("valid").alias("cv_accuracy")
@@ -169,8 +177,7 @@ def _learning_curve(z: DataFrame, params: DataFrame) -> DataFrame:
 def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per trainable user train and validation accuracy at ten training sizes over five folds."""
     _, _, _, z = prepare(spark, tables_dir)
-    model_rows = L.expand_to_models(z, L.model_memberships(False, True, True))
-    params = L.fit_logistic(model_rows).cache()
+    params = fit_models(z, folds=True, curve=True)
     return _learning_curve(z, params).select(
         "user_id", "fraction", "train_size", "train_mean", "train_std", "valid_mean", "valid_std"
     )
@@ -209,8 +216,7 @@ def train_preference_model(
     out = output_dir(spark, "train_preference_model", out_dir)
     when = trained_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     _, deltas, moments, z = prepare(spark, tables_dir)
-    model_rows = L.expand_to_models(z, L.model_memberships(True, True, True))
-    params = L.fit_logistic(model_rows).cache()
+    params = fit_models(z, folds=True, curve=True)
     main = params.where(F.col("fold") == L.MAIN_FOLD)
     keyed = z.withColumn("fold", F.lit(L.MAIN_FOLD)).withColumn("size", F.lit(L.FULL_SIZE))
     acc = L.weighted_accuracy(L.predictions(keyed, main.drop("iterations"), L.MODEL_KEY), ["user_id", "side"], "acc")

@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs that have one, for checking them against DuckDB.
+"""Expected-result SQL of the jobs that have one, for checking them against DuckDB.
 
 Each ``<query>.sql`` file beside the job modules states, over the tables as
 views named like the tables, what that job returns.
@@ -11,7 +11,7 @@ import os
 HERE = os.path.dirname(__file__)
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     out = {}
     for name in sorted(os.listdir(HERE)):
         if name.endswith(".sql"):

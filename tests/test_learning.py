@@ -9,7 +9,7 @@ from pickwise.operators import learning as L
 from pickwise.operators.ranks import group_row_number
 
 
-def reference_fit(x, y, w, C=1.0):
+def numpy_fit(x, y, w, C=1.0):
     """Independent Newton solve of 0.5|b[1:]|^2 + C sum w logloss with NumPy."""
     X = np.hstack([np.ones((len(x), 1)), x])
     b = np.zeros(X.shape[1])
@@ -40,7 +40,7 @@ def test_fit_matches_numpy(spark):
         f"z_{i} double" for i in range(len(L.FEATURES)))
     params = L.fit_logistic(spark.createDataFrame(rows, schema)).collect()
     for r in params:
-        expected = reference_fit(*data[r.user_id])
+        expected = numpy_fit(*data[r.user_id])
         got = np.array([r[f"b{i}"] for i in range(L.P)])
         assert np.allclose(got, expected, rtol=1e-6, atol=1e-8)
 

@@ -22,3 +22,15 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = 1_000_000) -> DataFrame:
+    """Joins ``small`` to ``big``, broadcasting ``small`` only after counting it.
+
+    Under ``max_rows`` rows the small side is broadcast and ``big`` never moves.
+    Above it both sides are shuffled in a sort-merge join (which adaptive
+    execution splits when a key is skewed). Either way the large side is never
+    chosen for a broadcast on the strength of an underestimated plan statistic.
+    """
+    side = F.broadcast(small) if small.count() <= max_rows else small.hint("merge")
+    return big.join(side, on, how)

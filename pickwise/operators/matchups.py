@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pickwise import constants as K
 from pickwise.functions.columns import player_features
+from pickwise.functions.frames import join_small
 from pickwise.operators.ranking import _std, feature_map
 from pickwise.operators.store import ranked
 
@@ -96,10 +97,11 @@ def predict_pairs(candidates: DataFrame, features: DataFrame, models: DataFrame)
     fmap = feature_map()
     fa = features.select(F.col("player_id").alias("player_a_id"), fmap.alias("_fa"))
     fb = features.select(F.col("player_id").alias("player_b_id"), fmap.alias("_fb"))
+    # Features cover one season's players (the player dimension); models hold one row per user.
     j = (
-        candidates.join(models.select("user_id", "intercept", "weights"), "user_id")
-        .join(fa, "player_a_id")
-        .join(fb, "player_b_id")
+        join_small(candidates, models.select("user_id", "intercept", "weights"), "user_id")
+        .join(F.broadcast(fa), "player_a_id")
+        .join(F.broadcast(fb), "player_b_id")
     )
     logit = F.col("intercept") + F.aggregate(
         "weights",

@@ -10,9 +10,11 @@ partitions. Only a small table of per-(group, partition) counts is windowed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pickwise.session import work_area
+
 
 def group_row_number(
     df: DataFrame, group: list[str], order: list[Column | str], out: str = "row_number", partitions: int | None = None
@@ -22,7 +24,8 @@ def group_row_number(
     The numbered rows are checkpointed to the session's checkpoint folder, so
     recomputation after a lost executor cannot renumber them.
     """
-    spark = SparkSession.getActiveSession()
+    spark = df.sparkSession
+    work_area(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in group] + [F.col(o) if isinstance(o, str) else o for o in order]
     sorted_rows = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)

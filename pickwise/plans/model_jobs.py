@@ -13,6 +13,7 @@ from pickwise.operators import drafts
 from pickwise.operators import learning as L
 from pickwise.operators import models as mo
 from pickwise.plans.common import output_dir, sub, tables, view, write_table
+from pickwise.session import work_area
 
 SPLIT_SEED = 42
 
@@ -73,6 +74,7 @@ def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prepare(spark: SparkSession, tables_dir: str, seed: int = SPLIT_SEED):
     """Trainable rows with split, folds and standardized features, persisted for the fits."""
+    work_area(spark)
     t, deltas, ts = _training(spark, tables_dir)
     rows = ts.where(F.col("trainable")).drop("trainable").persist()
     moments = L.feature_moments(rows).cache()

@@ -129,10 +129,10 @@ WITH docs AS (
 ), latest AS (
   SELECT player_id, name, position,
     CASE WHEN season_year = 2026 THEN injury_status ELSE 'ACTIVE' END AS injury_status
-  FROM enriched
+  FROM enriched WHERE gp > 0
   QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY season_year DESC, fetched_at DESC, feed_id DESC) = 1
 ), team AS (
-  SELECT player_id, team_abbr FROM enriched WHERE team_abbr <> ''
+  SELECT player_id, team_abbr FROM enriched WHERE team_abbr <> '' AND gp > 0
   QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY season_year DESC, fetched_at DESC, feed_id DESC) = 1
 )
 SELECT coalesce(p.player_id, l.player_id) AS player_id,

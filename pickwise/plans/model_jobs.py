@@ -152,8 +152,10 @@ def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, _, _, z = prepare(spark, tables_dir)
     params = fit_models(z, folds=True, curve=False)
     acc = _fold_accuracy(z, params, [L.FULL_SIZE])
+    # A user with fewer than five pairs has folds without held-out rows; the
+    # mean runs over the folds that have them.
     return acc.groupBy("user_id").agg(
-        F.count(F.lit(1)).cast("int").alias("folds"), F.avg("valid").alias("cv_accuracy")
+        F.lit(L.N_FOLDS).cast("int").alias("folds"), F.avg("valid").alias("cv_accuracy")
     )
 
 

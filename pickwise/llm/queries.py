@@ -12,7 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickwise.llm import chat_format, packing, sharding, url_filter
+from pickwise.llm import chat_format, language, packing, sharding, toxicity, url_filter
+from pickwise.llm.samples import in_fold
 from pickwise.sources.tables import read_table
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
@@ -23,6 +24,11 @@ def rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def piece_file() -> str:
+    """The vocabulary of 32,000 word pieces in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def digest_conversations(turns: DataFrame) -> DataFrame:
     """Formats conversations and sums up what can be read back from the formatted text.
 
@@ -78,3 +84,23 @@ def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's host, path and verdict by the rules of ``URL_RULES``."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, URL_RULES).select("page_id", "judged.*")
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document by a model that never saw the held-out fifth."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    held_out = in_fold(F.col("doc_id"), 0)
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document by models that never saw the held-out fifth."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = in_fold(F.col("doc_id"), 0)
+    model = language.fit_languages(docs.where(~held_out), piece_file())
+    found = language.language(F.col("text"), model, piece_file())
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
+    )

@@ -8,7 +8,7 @@ memory follows the number of words, not of Python objects.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -86,3 +86,15 @@ def hash_runs(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         out = out * np.uint64(0xD1342543DE82EF95) + words[k : k + n]
     return mix(out)
+
+
+def text_chunks(texts: Sequence[str | None], most_chars: int = 1 << 22) -> Iterator[slice]:
+    """Slices of consecutive texts with about ``most_chars`` characters each; a longer text comes alone."""
+    start = held = 0
+    for k, text in enumerate(texts):
+        held += len(text or "")
+        if held >= most_chars:
+            yield slice(start, k + 1)
+            start, held = k + 1, 0
+    if start < len(texts):
+        yield slice(start, len(texts))

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickwise.llm import chat_format, language, packing, sharding, toxicity, url_filter
+from pickwise.llm import chat_format, decontamination, language, packing, sharding, toxicity, url_filter
 from pickwise.llm.samples import in_fold
 from pickwise.sources.tables import read_table
 
@@ -104,3 +104,18 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
     )
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is text of benchmark items, and of which."""
+    docs, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    found = decontamination.find_passages(F.col("text"), decontamination.load_phrases(benchmark))
+    item_ids = F.array_sort(F.transform("found.items", lambda item: item.cast("string")))
+    return docs.select("doc_id", found.alias("found")).select(
+        "doc_id",
+        "found.n_words",
+        "found.n_hit",
+        F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(item_ids, ","), 256).alias("items_sha256"),
+        (F.col("found.n_hit") > 0).alias("contaminated"),
+    )

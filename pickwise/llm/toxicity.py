@@ -57,7 +57,7 @@ class Weights:
         return 1 / (1 + np.exp(-np.clip(scores + self.bias, -500, 500)))
 
 
-def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray, alpha: float = 0.1, beta: float = 1.0, l1: float = 1.0, l2: float = 1.0, epochs: int = 3) -> Weights:
+def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray, alpha: float = 1.0, beta: float = 1.0, l1: float = 8.0, l2: float = 0.1, epochs: int = 3) -> Weights:
     """FTRL-proximal over examples given as arrays of distinct feature numbers. The bias has no penalty."""
     bias_at = 1 << FEATURE_BITS
     z, n = np.zeros(bias_at + 1), np.zeros(bias_at + 1)

@@ -128,3 +128,15 @@ def without_spans(text: Column, spans: Column) -> Column:
     ends = F.concat(F.transform(spans, lambda s: s["start"]), F.array(length.cast("long")))
     kept = F.zip_with(starts, ends, lambda a, b: F.substring(text, (a + 1).cast("int"), (b - a).cast("int")))
     return F.array_join(kept, "")
+
+
+def cut_passages(docs: DataFrame, phrases: Phrases) -> DataFrame:
+    """The documents without the benchmark passages in their texts; n_chars follows if there is such a column.
+
+    A document that holds nothing but such passages is left out.
+    """
+    found = docs.select(F.struct("*").alias("row"), find_passages(F.col("text"), phrases).alias("found"))
+    left = found.where("found.n_hit = 0 or found.n_hit < found.n_words")
+    text = F.when(F.col("found.n_hit") > 0, without_spans(F.col("row.text"), F.col("found.spans"))).otherwise(F.col("row.text"))
+    cut = left.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut

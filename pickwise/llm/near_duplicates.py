@@ -161,3 +161,14 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     rooted = rows.select("doc_id", F.coalesce("root", "node").alias("root")).checkpoint()
     smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     return rooted.join(smallest, "root").select("doc_id", "class_id")
+
+
+def without_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """One row of each class of near-duplicate texts, with all its columns.
+
+    Of equal rows, and of rows with equal texts, the one with the smallest doc_id stays.
+    """
+    groups = connected_components(near_duplicate_links(docs, threshold))
+    rows = docs.select(F.struct("*").alias("row"), text_key().alias("node"))
+    kept = rows.join(groups.where("node != root"), "node", "left_anti")
+    return kept.groupBy("node").agg(F.min_by("row", F.struct("row.doc_id")).alias("row")).select("row.*")

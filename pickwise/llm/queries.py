@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pickwise.llm import chat_format, decontamination, language, packing, sharding, toxicity, url_filter
 from pickwise.llm.near_duplicates import near_duplicate_classes
 from pickwise.llm.samples import in_fold
+from pickwise.llm.scoring import score_texts
 from pickwise.llm.vector_search import nearest_vectors
 from pickwise.sources.tables import read_table
 
@@ -131,3 +132,10 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth embedding."""
     return nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of every document under a model that never saw the held-out fifth."""
+    docs = read_table(spark, tables_dir, "documents")
+    scored = score_texts(docs, ~in_fold(F.col("doc_id"), 1))
+    return scored.withColumn("learned", ~F.col("learned")).withColumnRenamed("learned", "held_out")

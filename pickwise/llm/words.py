@@ -51,12 +51,13 @@ def _window_powers() -> tuple[np.ndarray, np.ndarray]:
     return _powers[0]
 
 
-def hash_words(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(texts: Sequence[str | None], table: bytes = WORD_BYTES) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and where each text's words begin (one more entry than texts).
 
+    ``table`` says what each byte becomes; words are what spaces then separate.
     A word over ``WINDOW`` bytes counts as several words.
     """
-    encoded = [(t or "").encode("utf-8", "replace").translate(WORD_BYTES) for t in texts]
+    encoded = [(t or "").encode("utf-8", "replace").translate(table) for t in texts]
     text_starts = np.cumsum([0] + [len(e) + 1 for e in encoded])
     joined = b" ".join(encoded) + b" "
     del encoded

@@ -9,6 +9,8 @@ block the values it needs.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -84,6 +86,18 @@ def _terms(column: pd.Series, kind: str) -> list[np.ndarray]:
     return [np.frombuffer(b, kind) for b in column]
 
 
+def _each_slice(work: Callable[[pd.DataFrame], pd.DataFrame]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """``work`` on the rows of each slice, for partitions that hold whole slices."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = list(batches)
+        if held:
+            for _, here in pd.concat(held).groupby("slice"):
+                yield work(here)
+
+    return run
+
+
 def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     """Scores all texts with a model and word counts from the rows where ``learned`` holds.
 
@@ -121,7 +135,8 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
 
     listed = rows.groupBy("block").applyInPandas(
         list_terms, "block int, slice int, words binary, words_seen binary, grams binary, grams_seen binary"
-    ).checkpoint()
+    )
+    listed = listed.repartition("slice").checkpoint()
 
     def sum_slice(here: pd.DataFrame) -> pd.DataFrame:
         _, seen = _add_up(_terms(here["words"], "<u8"), _terms(here["words_seen"], "<u4"))
@@ -133,7 +148,7 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
         nodes = pd.DataFrame({"node": node.astype(np.int64), **dict(zip(("zeros", "ones", "deeper"), sums))})
         return pd.concat([tokens, nodes])
 
-    sums = listed.groupBy("slice").applyInPandas(sum_slice, "node long, zeros double, ones double, deeper double")
+    sums = listed.mapInPandas(_each_slice(sum_slice), "node long, zeros double, ones double, deeper double")
     sums = sums.groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "deeper"))).toPandas()
     tokens, nodes = sums[sums["node"] == -1], sums[sums["node"] >= 0]
     upper = context_tree.Upper(nodes["node"].to_numpy(np.uint64), *(nodes[c].to_numpy() for c in ("zeros", "ones", "deeper")))
@@ -150,8 +165,8 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
             out[f"{kind}_value"] = [v.astype(kept).tobytes() for v in np.split(values[of], np.cumsum([len(x) for x in own])[:-1])]
         return pd.DataFrame(out)
 
-    valued = listed.groupBy("slice").applyInPandas(
-        value_slice, "block int, words binary, grams binary, words_value binary, grams_value binary"
+    valued = listed.mapInPandas(
+        _each_slice(value_slice), "block int, words binary, grams binary, words_value binary, grams_value binary"
     )
 
     def score_block(block: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:

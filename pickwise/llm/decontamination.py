@@ -118,7 +118,7 @@ def find_passages(text: Column, phrases: Phrases) -> Column:
             rows += phrases.find(values[part])
         return pd.DataFrame(rows, columns=["n_words", "n_hit", "items", "spans"])
 
-    return find(text)
+    return find.asNondeterministic()(text)  # so that filters on the result don't repeat the search
 
 
 def without_spans(text: Column, spans: Column) -> Column:

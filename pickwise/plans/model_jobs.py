@@ -106,8 +106,8 @@ def fit_models(z: DataFrame, folds: bool, curve: bool) -> DataFrame:
     All start from zero: a warm start from the main model helps the large fold
     models but sends the small learning-curve sizes far from their optimum.
     """
-    rows = L.expand_to_models(z, L.model_memberships(True, folds, curve))
-    return L.fit_logistic(rows).cache()
+    pairs = z.where(F.col("label") == 1)
+    return L.fit_logistic(pairs, L.model_memberships(True, folds, curve)).checkpoint()
 
 
 def _main_fit(z: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -153,10 +153,11 @@ def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     params = fit_models(z, folds=True, curve=False)
     acc = _fold_accuracy(z, params, [L.FULL_SIZE])
     # A user with fewer than five pairs has folds without held-out rows; the
-    # mean runs over the folds that have them.
-    return acc.groupBy("user_id").agg(
-        F.lit(L.N_FOLDS).cast("int").alias("folds"), F.avg("valid").alias("cv_accuracy")
-    )
+    # mean runs over the folds that have them. With a single pair no fold can be
+    # both trained and tested, so the accuracy is null.
+    means = acc.groupBy("user_id").agg(F.avg("valid").alias("cv_accuracy"))
+    users = z.select("user_id").distinct()
+    return users.join(means, "user_id", "left").select("user_id", F.lit(L.N_FOLDS).cast("int").alias("folds"), "cv_accuracy")
 
 
 def _learning_curve(z: DataFrame, params: DataFrame) -> DataFrame:

@@ -34,11 +34,14 @@ def test_fit_matches_numpy(spark):
         truth = rng.normal(size=len(L.FEATURES))
         y = (rng.random(n) < 1 / (1 + np.exp(-(x @ truth)))).astype(float)
         w = rng.integers(1, 4, size=n).astype(float)
-        data[user] = (x, y, w)
-        rows += [(user, -1, 10, int(y[i]), float(w[i]), *map(float, x[i])) for i in range(n)]
-    schema = "user_id long, m_fold int, m_size int, label int, weight double, " + ", ".join(
+        won = np.where(y[:, None] == 1, x, -x)  # the winner's view of each pair
+        rows += [(user, i + 1, n, float(w[i]), *map(float, won[i])) for i in range(n)]
+        data[user] = (np.vstack([won, -won]), np.repeat([1.0, 0.0], n), np.tile(w, 2))
+    schema = "user_id long, pair_rank long, n_pairs long, weight double, " + ", ".join(
         f"z_{i} double" for i in range(len(L.FEATURES)))
-    params = L.fit_logistic(spark.createDataFrame(rows, schema)).collect()
+    main = F.array(F.struct(F.lit(L.MAIN_FOLD).alias("fold"), F.lit(L.FULL_SIZE).alias("size")))
+    params = L.fit_logistic(spark.createDataFrame(rows, schema), main).collect()
+    assert [(r.fold, r.size) for r in params] == [(L.MAIN_FOLD, L.FULL_SIZE)] * 2
     for r in params:
         expected = numpy_fit(*data[r.user_id])
         got = np.array([r[f"b{i}"] for i in range(L.P)])

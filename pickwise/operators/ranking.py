@@ -186,7 +186,7 @@ def name_match(candidates: DataFrame, queries: list[str]) -> DataFrame:
     """
     qs = F.array(
         *[
-            F.struct(F.lit(q).alias("raw"), F.lower(F.trim(F.lit(q))).alias("q"))
+            F.struct(F.lit(q).alias("raw"), F.lower(F.lit(q.strip())).alias("q"))
             for q in queries
         ]
     ) if queries else F.array().cast("array<struct<raw:string,q:string>>")

@@ -31,10 +31,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Writes ``df`` and returns the written table with the original column order."""
+    """Writes ``df`` and returns the written table with the original columns, also if it has no rows."""
     cols = df.columns
     write_table(df, path, partition_by)
-    return spark.read.parquet(path).select(*cols)
+    return spark.read.schema(df.schema).parquet(path).select(*cols)
 
 
 def sub(path: str, name: str) -> str:

@@ -138,15 +138,21 @@ def load_drafts(
 ) -> DataFrame:
     """Draft-history rows for each league's own team from the latest draft documents.
 
-    ``replace`` writes only the new rows; ``append`` adds them to ``existing``
-    without removing duplicates. With no draft found the table is left alone
-    (nothing is written and ``existing`` is returned).
+    ``replace`` writes only the new rows. ``append`` adds them to ``existing``,
+    by default the stored draft history, which keeps all its rows and columns;
+    the new rows get unused pick_ids and no user. With no draft found the table
+    is left alone (nothing is written and ``existing`` is returned).
     """
     t = tables(spark, tables_dir)
     rows = drafts.draft_rows(t.draft_feed, t.athlete_directory)
+    if mode == "append" and existing is None:
+        existing = t.draft_history
     if rows.isEmpty():
         return existing if existing is not None else rows
-    if mode == "append" and existing is not None:
-        rows = existing.select(*rows.columns).unionByName(rows)
+    if mode == "append":
+        if "pick_id" in existing.columns:
+            last = existing.agg(F.max("pick_id")).first()[0] or 0
+            rows = rows.withColumn("pick_id", F.monotonically_increasing_id() + last + 1)
+        rows = existing.unionByName(rows, allowMissingColumns=True)
     path = sub(output_dir(spark, "load_drafts", out_dir), "draft_history")
     return write_and_read(spark, rows, path)

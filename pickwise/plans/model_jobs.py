@@ -30,7 +30,7 @@ def _draft_inputs(t, v):
 def _training(spark: SparkSession, tables_dir: str):
     t = tables(spark, tables_dir)
     v = view(t)
-    deltas = ch.pair_deltas(ch.logged_choices(t.choices), ch.season_features(v)).persist()
+    deltas = ch.pair_deltas(ch.logged_choices(t.choices), ch.season_features(v))
     _, fallback = _draft_inputs(t, v)
     picks = drafts.pick_features(fallback, t.draft_history, v)
     ts = L.training_set(ch.choice_pairs(deltas), drafts.draft_pairs(picks))
@@ -73,11 +73,11 @@ def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prepare(spark: SparkSession, tables_dir: str, seed: int = SPLIT_SEED):
-    """Trainable rows with split, folds and standardized features, persisted for the fits."""
+    """Trainable rows with split, folds and standardized features, checkpointed for the fits."""
     work_area(spark)
     t, deltas, ts = _training(spark, tables_dir)
     rows = ts.where(F.col("trainable")).drop("trainable").persist()
-    moments = L.feature_moments(rows).cache()
+    moments = L.feature_moments(rows).checkpoint()
     order = L.pair_order(rows, seed)
     split = L.with_split(rows, order)
     z = L.standardized(split, moments).checkpoint()
@@ -245,7 +245,7 @@ def train_preference_model(
             "weights",
             F.lit(sub(out, "model_coefficients")).alias("model_path"),
         )
-        .cache()
+        .checkpoint()
     )
     register_models(spark, fits, out)
     write_table(_learning_curve(z, params.where(F.col("fold") != L.MAIN_FOLD)), sub(out, "learning_curve"))

@@ -2,9 +2,8 @@
 
 The pool is the current season's top 100 (at least 15 games), a bounded
 table. Its candidate pairs (a rank band, or every pair) are built once as an
-array, broadcast as one row and exploded per user; pairs the user already
-compared are removed with an anti-join on (user, low id, high id), whose
-keys spread a hot user's rows over many tasks.
+array and broadcast as one row; pairs the user already compared are taken out
+of the array inside the user's row.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pickwise import constants as K
 from pickwise.functions.columns import player_features
-from pickwise.functions.frames import join_small
+from pickwise.functions.frames import attach_row, join_small
 from pickwise.operators.ranking import _std, feature_map
 from pickwise.operators.store import ranked
 
@@ -38,58 +37,60 @@ def pool_pairs(pool: DataFrame, band: bool) -> DataFrame:
     return a.join(F.broadcast(b), cond)
 
 
-def _pair_array(pairs: DataFrame) -> DataFrame:
-    return pairs.agg(
-        F.collect_list(F.struct("player_a_id", "player_b_id", "rank_a", "rank_b")).alias("pairs")
-    ).withColumn("_k", F.lit(1))
+def open_pairs(users: DataFrame, pairs: DataFrame, seen: DataFrame) -> DataFrame:
+    """(user_id, open): the pool pairs that each user has not compared yet, as one array.
 
-
-def _per_user(users: DataFrame, pairs: DataFrame, seen: DataFrame) -> DataFrame:
-    arr = _pair_array(pairs)
-    rows = users.withColumn("_k", F.lit(1)).join(F.broadcast(arr), "_k")
-    rows = rows.select("user_id", F.explode("pairs").alias("p")).select("user_id", "p.*")
-    key = rows.select(
-        "*",
-        F.least("player_a_id", "player_b_id").alias("id_low"),
-        F.greatest("player_a_id", "player_b_id").alias("id_high"),
+    Only the places of a user's seen pairs in the pool's array are gathered
+    (at most one for each pool pair), so no candidate rows are made or moved.
+    """
+    entry = F.struct("rank_a", "rank_b", "player_a_id", "player_b_id")
+    pool = pairs.agg(F.sort_array(F.collect_list(entry)).alias("pairs"))
+    places = pool.select(F.posexplode("pairs").alias("place", "p")).select(
+        "place",
+        F.least("p.player_a_id", "p.player_b_id").alias("id_low"),
+        F.greatest("p.player_a_id", "p.player_b_id").alias("id_high"),
     )
-    unseen = key.join(seen, ["user_id", "id_low", "id_high"], "left_anti")
-    return unseen.select(*PAIR_COLUMNS)
+    known = seen.join(F.broadcast(places), ["id_low", "id_high"]).groupBy("user_id").agg(F.collect_set("place").alias("known"))
+    rows = attach_row(users.join(known, "user_id", "left"), pool)
+    every = F.transform("pairs", lambda p, place: place)
+    left = F.array_except(every, F.coalesce("known", F.array().cast("array<int>")))
+    return rows.select("user_id", F.transform(left, lambda place: F.get("pairs", place)).alias("open"))
 
 
-def exhausted_users(users: DataFrame, band_pairs: DataFrame, seen: DataFrame) -> DataFrame:
-    """Users who have compared every distinct pair of the rank band."""
-    distinct_band = band_pairs.select(
-        F.least("player_a_id", "player_b_id").alias("id_low"),
-        F.greatest("player_a_id", "player_b_id").alias("id_high"),
-    ).distinct()
-    total = distinct_band.agg(F.count(F.lit(1)).alias("_total"))
-    hit = seen.join(F.broadcast(distinct_band), ["id_low", "id_high"], "left_semi")
-    per_user = users.join(hit.groupBy("user_id").agg(F.count(F.lit(1)).alias("_seen")), "user_id", "left")
-    # ``total`` is a single row; it rides along as a broadcast on a constant key.
-    j = per_user.withColumn("_k", F.lit(1)).join(F.broadcast(total.withColumn("_k", F.lit(1))), "_k")
-    return j.where(F.coalesce(F.col("_seen"), F.lit(0)) >= F.col("_total")).select("user_id")
+def _pair_rows(open_: DataFrame) -> DataFrame:
+    return open_.select("user_id", F.explode("open").alias("p")).select("user_id", "p.*").select(*PAIR_COLUMNS)
 
 
 def matchup_candidates(users: DataFrame, pool: DataFrame, seen: DataFrame) -> DataFrame:
-    return _per_user(users, pool_pairs(pool, band=True), seen)
+    return _pair_rows(open_pairs(users, pool_pairs(pool, band=True), seen))
+
+
+def _fallback(close: DataFrame, pool: DataFrame, seen: DataFrame) -> DataFrame:
+    """Every unseen pool pair of the users who have no close pair left."""
+    return open_pairs(close.where(F.size("open") == 0).select("user_id"), pool_pairs(pool, band=False), seen)
 
 
 def matchup_fallback(users: DataFrame, pool: DataFrame, seen: DataFrame) -> DataFrame:
-    done = exhausted_users(users, pool_pairs(pool, band=True), seen)
-    return _per_user(done, pool_pairs(pool, band=False), seen)
+    return _pair_rows(_fallback(open_pairs(users, pool_pairs(pool, band=True), seen), pool, seen))
 
 
-def next_matchup(candidates: DataFrame, fallback: DataFrame, seed: int = 7) -> DataFrame:
-    """One uniformly chosen candidate per user: the pair with the smallest seeded hash.
+def next_matchup(users: DataFrame, pool: DataFrame, seen: DataFrame, seed: int = 7) -> DataFrame:
+    """One uniformly chosen open pair per user: the one with the smallest seeded hash.
 
-    ``min_by`` merges map-side, so a user with many candidates never has them
-    gathered in one place; the same seed gives the same pair on rerun.
+    It is picked inside the user's row; the same seed gives the same pair on rerun.
     """
-    pairs = candidates.unionByName(fallback)
-    h = F.xxhash64(F.lit(seed), "user_id", "player_a_id", "player_b_id")
-    best = pairs.groupBy("user_id").agg(F.min_by(F.struct("player_a_id", "player_b_id"), h).alias("_p"))
-    return best.select("user_id", "_p.player_a_id", "_p.player_b_id")
+    close = open_pairs(users, pool_pairs(pool, band=True), seen)
+    rows = close.where(F.size("open") > 0).unionByName(_fallback(close, pool, seen))
+    drawn = F.transform(
+        "open",
+        lambda p: F.struct(
+            F.xxhash64(F.lit(seed), "user_id", p["player_a_id"], p["player_b_id"]).alias("draw"),
+            p["player_a_id"].alias("player_a_id"),
+            p["player_b_id"].alias("player_b_id"),
+        ),
+    )
+    picked = rows.select("user_id", F.array_min(drawn).alias("p")).where(F.col("p").isNotNull())
+    return picked.select("user_id", "p.player_a_id", "p.player_b_id")
 
 
 def predict_pairs(candidates: DataFrame, features: DataFrame, models: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def predict_pairs(candidates: DataFrame, features: DataFrame, models: DataFrame)
     fmap = feature_map()
     fa = features.select(F.col("player_id").alias("player_a_id"), fmap.alias("_fa"))
     fb = features.select(F.col("player_id").alias("player_b_id"), fmap.alias("_fb"))
-    # Features cover one season's players (the player dimension); models hold one row per user.
+    # Features are those of the pool (at most 100 players); models hold one row per user.
     j = (
         join_small(candidates, models.select("user_id", "intercept", "weights"), "user_id")
         .join(F.broadcast(fa), "player_a_id")

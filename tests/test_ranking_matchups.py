@@ -96,5 +96,5 @@ def test_fallback_after_band_is_exhausted(spark):
     assert mu.matchup_candidates(users, pool, band).where("user_id = 1").count() == 0
     fb = mu.matchup_fallback(users, pool, band)
     assert fb.where("user_id = 1").count() == 4950 - 1790 and fb.where("user_id = 2").count() == 0
-    pick = mu.next_matchup(mu.matchup_candidates(users, pool, band), fb).collect()
+    pick = mu.next_matchup(users, pool, band).collect()
     assert {r.user_id for r in pick} == {1, 2}

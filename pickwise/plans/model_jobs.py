@@ -14,6 +14,7 @@ from pickwise.operators import learning as L
 from pickwise.operators import models as mo
 from pickwise.plans.common import output_dir, sub, tables, view, write_table
 from pickwise.session import work_area
+from pickwise.sources.tables import path_exists
 
 SPLIT_SEED = 42
 
@@ -72,10 +73,15 @@ def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- preparing and fitting -----------------------------------------------------
 
 
-def prepare(spark: SparkSession, tables_dir: str, seed: int = SPLIT_SEED):
-    """Trainable rows with split, folds and standardized features, checkpointed for the fits."""
+def prepare(spark: SparkSession, tables_dir: str, seed: int = SPLIT_SEED, users: DataFrame | None = None):
+    """Trainable rows with split, folds and standardized features, checkpointed for the fits.
+
+    ``users`` (user_id) limits the rows to these users.
+    """
     work_area(spark)
     t, deltas, ts = _training(spark, tables_dir)
+    if users is not None:
+        ts = ts.join(users.distinct(), "user_id", "left_semi")
     rows = ts.where(F.col("trainable")).drop("trainable").persist()
     moments = L.feature_moments(rows).checkpoint()
     order = L.pair_order(rows, seed)
@@ -254,6 +260,30 @@ def train_preference_model(
     )
 
 
+def retrain_users(spark: SparkSession, tables_dir: str, milestones: DataFrame, out_dir: str) -> None:
+    """Retrains the users of ``milestones`` (user_id, milestone) and registers one model per milestone.
+
+    The model_id follows from user and milestone; a milestone that the registry
+    in ``out_dir`` already holds is not trained again.
+    """
+    ids = milestones.select("user_id", "milestone", F.abs(F.xxhash64("user_id", "milestone")).alias("model_id"))
+    if path_exists(spark, sub(out_dir, "model_registry")):
+        known = spark.read.parquet(sub(out_dir, "model_registry"))
+        ids = ids.join(known.select("model_id"), "model_id", "left_anti")
+    ids = ids.checkpoint()
+    if ids.isEmpty():
+        return
+    _, _, moments, z = prepare(spark, tables_dir, users=ids.select("user_id"))
+    params, accuracy = _main_fit(z)
+    fits = L.weights_array(params, moments).join(accuracy, "user_id").join(ids, "user_id")
+    columns = {
+        "trained_at": F.current_timestamp(),
+        "swipe_count": F.col("milestone"),
+        "model_path": F.lit(sub(out_dir, "model_coefficients")),
+    }
+    register_models(spark, fits.withColumns(columns).checkpoint(), out_dir)
+
+
 # --- reading the registry ------------------------------------------------------
 
 

@@ -156,3 +156,23 @@ def latest_season_run(roster_feed: DataFrame) -> DataFrame:
     last = islands.withColumn("_last", F.max("_island").over(Window.partitionBy(F.lit(1))))
     run = last.where(F.col("_island") == F.col("_last"))
     return run.select("season_year", season_label("season_year").alias("season"))
+
+
+def draft_review(draft_history: DataFrame, matches: DataFrame, fantasy_scores: DataFrame) -> DataFrame:
+    """Each pick's score in its own season against the mean of all picks of that season's round.
+
+    Picks without a known player or a score of that season stay, with nulls,
+    and don't count for the mean.
+    """
+    scores = fantasy_scores.select("player_id", "season", F.col("fantasy_ppg").alias("season_score"))
+    picks = (
+        draft_history.select("pick_id", "user_id", "league_id", "season", "round")
+        .join(matches.select("pick_id", "player_id"), "pick_id", "left")
+        .join(scores, ["player_id", "season"], "left")
+    )
+    means = picks.groupBy("season", "round").agg(F.avg("season_score").alias("round_average"))
+    valued = picks.join(means.withColumnsRenamed({"season": "_season", "round": "_round"}), F.col("season").eqNullSafe(F.col("_season")) & F.col("round").eqNullSafe(F.col("_round")))
+    return valued.select(
+        "pick_id", "user_id", "league_id", "season", "round", "player_id", "season_score", "round_average",
+        F.round(F.col("season_score") - F.col("round_average"), 6).alias("value"),
+    )

@@ -59,6 +59,12 @@ def draft_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drafts.draft_pairs(drafts.pick_features(fallback, t.draft_history, v))
 
 
+def draft_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which draft picks paid off: each pick's score against all picks of the same round."""
+    t = tables(spark, tables_dir)
+    return drafts.draft_review(t.draft_history, drafts.name_lookup(t.draft_history, t.players), t.fantasy_scores)
+
+
 def early_guard_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user the share of early-round picks that are guards."""
     return drafts.early_guard_share(tables(spark, tables_dir).draft_history)

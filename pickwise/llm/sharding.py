@@ -1,8 +1,8 @@
 """Balanced shards by best-fit-decreasing packing of indivisible groups.
 
-Rows with equal texts stay in one shard. Groups of at least a thousandth of a
-thousandth-part shard are packed one by one; the many smaller ones are first
-tied into bundles by hash, so the packer sees at most ``2 * UNITS_PER_SHARD``
+Rows with equal texts stay in one shard. Groups that fill at least 1/1024 of a
+shard are packed one by one; the many smaller ones are first tied into bundles
+by hash, so the packer sees at most ``2 * UNITS_PER_SHARD``
 units per shard whatever the size of the corpus.
 """
 

@@ -37,10 +37,12 @@ class Pieces:
     def __init__(self, pieces: Sequence[str]):
         self.count, self.longest = len(pieces), max(map(len, pieces))
         keys = np.empty(len(pieces), np.uint64)
-        for k, piece in enumerate(pieces):
-            keys[k] = self.hash(_code_points([piece], len(piece)))[0]
+        for some, codes in _by_length(np.array(pieces, object)):
+            keys[some] = self.hash(codes)
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[self._slot(keys)] = True
 
     @staticmethod
     def load(path: str) -> Pieces:
@@ -51,6 +53,17 @@ class Pieces:
         kept = (k for k in range(model.get_piece_size()) if not (model.is_control(k) or model.is_unknown(k) or model.is_byte(k)))
         return Pieces([model.id_to_piece(k).lower() for k in kept])
 
+    @staticmethod
+    def _slot(keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(44)).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes belong to pieces, and to which. A table of slots rules most others out before the search."""
+        some = np.flatnonzero(self.maybe[self._slot(keys)])
+        at = np.minimum(np.searchsorted(self.keys, keys[some]), len(self.keys) - 1)
+        known = self.keys[at] == keys[some]
+        return some[known], self.order[at[known]]
+
     @staticmethod
     def hash(codes: np.ndarray) -> np.ndarray:
         out = np.zeros(len(codes), np.uint64)
@@ -58,19 +71,19 @@ class Pieces:
             out = out * _BASE + codes[:, k] + np.uint64(1)
         return out
 
-    def runs(self, codes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    def runs(self, codes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray | slice, np.ndarray]]:
         """Every (start, end), the words in which it is a piece and which piece; ``count`` stands for an unknown character."""
         for start in range(codes.shape[1]):
             key = np.zeros(len(codes), np.uint64)
             for end in range(start + 1, min(start + self.longest, codes.shape[1]) + 1):
                 key = key * _BASE + codes[:, end - 1] + np.uint64(1)
-                at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-                known = self.keys[at] == key
+                words, piece = self.find(key)
                 if end == start + 1:
-                    yield start, end, np.arange(len(codes)), np.where(known, self.order[at], self.count)
-                elif known.any():
-                    words = np.flatnonzero(known)
-                    yield start, end, words, self.order[at[words]]
+                    single = np.full(len(codes), self.count)
+                    single[words] = piece
+                    yield start, end, slice(None), single
+                elif len(words):
+                    yield start, end, words, piece
 
 
 def _by_length(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -84,7 +97,7 @@ def _by_length(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def split_text(text: str | None) -> list[str]:
     """Lower-case words with a mark at their start; a longer one goes on as further words of ``LONGEST_WORD`` characters."""
     words = [WORD_START + w for w in (text or "").lower().split()]
-    if any(len(w) > LONGEST_WORD for w in words):
+    if max(map(len, words), default=0) > LONGEST_WORD:
         words = [w[k : k + LONGEST_WORD] for w in words for k in range(0, len(w), LONGEST_WORD)]
     return words
 

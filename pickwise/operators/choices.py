@@ -93,14 +93,14 @@ def season_features(view: DataFrame, season: str = K.CURRENT_SEASON) -> DataFram
     return view.where(F.col("season") == season).select("player_id", *player_features())
 
 
-def pair_deltas(logged: DataFrame, features: DataFrame) -> DataFrame:
-    """Winner-minus-loser feature differences of usable logged choices."""
+def pair_deltas(logged: DataFrame, features: DataFrame, keep: tuple[str, ...] = ("choice_id", "user_id")) -> DataFrame:
+    """The columns ``keep`` and the winner-minus-loser feature differences of usable logged choices."""
     w = features.select(F.col("player_id").alias("_wid"), *[F.col(f).alias("w_" + f) for f in K.PLAYER_FEATURES])
     lo = features.select(F.col("player_id").alias("_lid"), *[F.col(f).alias("l_" + f) for f in K.PLAYER_FEATURES])
     rows = logged.where(F.col("winner_id") != 0)
     j = rows.join(w, rows.winner_id == w._wid).join(lo, F.col("loser_id") == lo._lid)
     deltas = [(F.col("w_" + f) - F.col("l_" + f)).alias(d) for f, d in zip(K.PLAYER_FEATURES, K.DELTA_FEATURES)]
-    return j.select("choice_id", "user_id", *deltas)
+    return j.select(*keep, *deltas)
 
 
 def choice_pairs(deltas: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from pickwise.session import new_run_dir
 from pickwise.sources.tables import Tables
 
 
-def tables(spark: SparkSession, tables_dir: str) -> Tables:
-    return Tables(spark, tables_dir)
+def tables(spark: SparkSession, tables_dir: str | Tables) -> Tables:
+    """The tables of a folder. Jobs also take ``Tables`` in its place, to read what another job has written."""
+    return tables_dir if isinstance(tables_dir, Tables) else Tables(spark, tables_dir)
 
 
 def view(t: Tables) -> DataFrame:

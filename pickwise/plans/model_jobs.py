@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.functions.columns import round_half_up
+from pickwise.operators import backtest
 from pickwise.operators import choices as ch
 from pickwise.operators import drafts
 from pickwise.operators import learning as L
@@ -304,6 +305,16 @@ def confidence_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mo.confidence_tier(t.model_registry, t.choices.select("user_id"))
 
 
+def model_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each registered model tested on its user's later choices, beside picking the higher score."""
+    t = tables(spark, tables_dir)
+    different = ch.logged_choices(t.choices).where("winner_id != loser_id")
+    scored = ch.upset_enrich(different, ch.current_scores(t.fantasy_scores))
+    keep = ("user_id", "winner_id", "loser_id", "received_at", "winner_score", "loser_score")
+    deltas = ch.pair_deltas(scored, ch.season_features(view(t)), keep)
+    return backtest.model_backtest(deltas, backtest.model_periods(t.model_registry, t.choices), t.model_registry)
+
+
 def top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each model's five largest coefficients by magnitude."""
     return mo.top_features(tables(spark, tables_dir).model_registry)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise import constants as K
@@ -11,6 +11,7 @@ from pickwise.operators import analysis, reports, store
 from pickwise.operators.choices import logged_choices
 from pickwise.operators.ingest import season_years_of_feeds
 from pickwise.plans.common import output_dir, sub, tables, view, write_and_read
+from pickwise.session import work_area
 
 
 def player_season_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,41 +131,40 @@ def predicted_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.predicted_vs_actual(rows, fitted)
 
 
+def _measures(df: DataFrame, section: str, item: Column, other: Column, names: list[str]) -> DataFrame:
+    """One row for each named number column: (section, item, other, measure, value)."""
+    entries = [F.struct(F.lit(n).alias("measure"), F.col(n).cast("double").alias("value")) for n in names]
+    rows = df.select(F.lit(section).alias("section"), item.alias("item"), other.alias("other"), F.explode(F.array(*entries)).alias("e"))
+    return rows.select("section", "item", "other", "e.*")
+
+
 def stat_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All statistics sections in one long table: (section, item, other, value, detail)."""
-    rows = store.regression_rows(view(tables(spark, tables_dir))).cache()
+    """All statistics sections in one long table of numbers: (section, item, other, measure, value).
+
+    Sections: regression (its fit and coefficients), importance,
+    predicted_vs_actual with its plot_range, correlation and position_box, which
+    has a row for each outlier.
+    """
+    work_area(spark)
+    v = view(tables(spark, tables_dir))
+    rows = store.regression_rows(v).checkpoint()
+    none = F.lit("")
     summary, fitted = analysis.score_regression(spark, rows)
-    s = summary.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("train_rows").alias("item"), F.col("train_rows").cast("double").alias("value")),
-                F.struct(F.lit("test_rows").alias("item"), F.col("test_rows").cast("double").alias("value")),
-                F.struct(F.lit("train_r2").alias("item"), F.col("train_r2").alias("value")),
-                F.struct(F.lit("test_rmse").alias("item"), F.col("test_rmse").alias("value")),
-            )
-        ).alias("e")
-    ).select(
-        F.lit("regression").alias("section"), "e.item", F.lit("").alias("other"), "e.value", F.lit("").alias("detail")
-    )
-    imp = analysis.feature_importance(spark, rows).select(
-        F.lit("importance").alias("section"), F.col("feature").alias("item"), F.lit("").alias("other"),
-        F.col("coef").alias("value"), F.format_string("rank %d", "rank").alias("detail"),
-    )
-    pva = analysis.predicted_vs_actual(rows, fitted).select(
-        F.lit("predicted_vs_actual").alias("section"), F.col("player_id").cast("string").alias("item"),
-        F.coalesce(F.col("position"), F.lit("")).alias("other"), F.col("predicted").alias("value"),
-        F.format_string("actual %.2f", "actual").alias("detail"),
-    )
-    corr = analysis.correlation_matrix(rows).select(
-        F.lit("correlation").alias("section"), F.col("x").alias("item"), F.col("y").alias("other"),
-        F.col("r").alias("value"), F.lit("").alias("detail"),
-    )
-    box = analysis.position_box_stats(view(tables(spark, tables_dir))).select(
-        F.lit("position_box").alias("section"), F.col("position").alias("item"), F.lit("median").alias("other"),
-        F.col("median").alias("value"),
-        F.format_string(
-            "n=%d q1=%.2f q3=%.2f whiskers=%.2f..%.2f outliers=%d", "n", "q1", "q3", "whisker_low", "whisker_high",
-            F.size("outliers"),
-        ).alias("detail"),
+    coefficients = summary.select(F.explode("coefficients").alias("c")).select("c.*")
+    compared = analysis.predicted_vs_actual(rows, fitted)
+    plot_range = compared.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    box = analysis.position_box_stats(v).checkpoint()
+    outliers = box.select("position", F.explode("outliers").alias("outlier"))
+    position = F.coalesce(F.col("position"), none)
+    return union_all(
+        [
+            _measures(summary, "regression", none, none, ["train_rows", "test_rows", "train_r2", "test_rmse"]),
+            _measures(coefficients, "regression", F.col("feature"), none, ["coef"]),
+            _measures(analysis.feature_importance(spark, rows), "importance", F.col("feature"), none, ["coef", "rank"]),
+            _measures(compared, "predicted_vs_actual", F.col("player_id").cast("string"), position, ["predicted", "actual"]),
+            _measures(plot_range, "plot_range", none, none, ["lo", "hi"]),
+            _measures(analysis.correlation_matrix(rows), "correlation", F.col("x"), F.col("y"), ["r"]),
+            _measures(box, "position_box", position, none, ["n", "q1", "median", "q3", "whisker_low", "whisker_high"]),
+            _measures(outliers, "position_box", position, none, ["outlier"]),
+        ]
     )
-    return union_all([s, imp, pva, corr, box])

@@ -32,11 +32,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, folder).players``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, replaced: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
+        self._replaced = replaced or {}
+
+    def replacing(self, **frames: DataFrame) -> Tables:
+        """The same tables with some of them replaced, such as by what another job has written."""
+        return Tables(self.spark, self.folder, self._replaced | frames)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
+        if name in self._replaced:
+            return self._replaced[name]
         return read_table(self.spark, self.folder, name)

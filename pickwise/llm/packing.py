@@ -22,22 +22,24 @@ from pickwise.operators.ranks import group_row_number
 from pickwise.session import work_area
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL_IDS = {"<|endoftext|>": 50256}
 Filling = tuple[int, ...]
 
 
 def load_encoder(path: str):
-    """The tokenizer of a rank file (one base64 token and its id per line); special strings are ordinary text."""
+    """The tokenizer of a rank file (one base64 token and its id per line) with the special strings of ``SPECIAL_IDS``."""
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_IDS)
 
 
 def token_pieces(docs: DataFrame, rank_file: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """One row per piece: doc_id, piece, start, length and the token ids as little-endian 32-bit numbers.
 
-    Every document ends with ``end_id``; a null text is empty. Documents over
+    Every document ends with ``end_id``; a null text is empty. A special string
+    inside a text becomes its one id, as in the vocabulary's own tokenizer. Documents over
     ``capacity`` tokens are cut from their end, so only the first piece can be shorter.
     """
 
@@ -47,7 +49,7 @@ def token_pieces(docs: DataFrame, rank_file: str, capacity: int = 1024, end_id:
             rows, held = [], 0
             for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
                 doc_id = None if pd.isna(doc_id) else int(doc_id)
-                ids = np.append(encoder.encode_to_numpy(text or ""), end_id).astype("<u4")
+                ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
                 start, end = 0, len(ids) % capacity or capacity
                 for piece in range(-(-len(ids) // capacity)):
                     rows.append((doc_id, piece, start, end - start, ids[start:end].tobytes()))

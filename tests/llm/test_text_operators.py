@@ -3,13 +3,16 @@
 All texts, turns and URLs are made up for these tests.
 """
 
+import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from pickwise.llm import chat_format, decontamination, packing, sharding, url_filter
+from pickwise.llm import chat_format, decontamination, packing, queries, sharding, url_filter
 from pickwise.llm.chat_template import Const, Output, TemplateError, compile_template, parse
 from pickwise.llm.words import hash_words, split_words
 
@@ -80,6 +83,18 @@ def test_packing_beats_best_fit_where_it_can():
     assert sum(n for _, n in packing.pack_lengths(counts, 10)) == 3
 
 
+def test_token_ids_equal_those_of_the_tokenizer(spark):
+    own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["It's  a\n\n test ", "a <|endoftext|> b<|endoftext|>", "\u0085 é½ Ⅳ \U0001f600", "", None, "long words " * 700]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    found: dict[int, bytes] = {}
+    for row in packing.token_pieces(docs, queries.rank_file()).orderBy("doc_id", "piece").collect():
+        assert len(found.get(row.doc_id, b"")) == 4 * row.start and len(row.ids) == 4 * row.length <= 4096
+        found[row.doc_id] = found.get(row.doc_id, b"") + row.ids
+    for k, text in enumerate(texts):
+        assert np.frombuffer(found[k], "<u4").tolist() == [*own.encode(text or "", add_special_tokens=False).ids, 2]
+
+
 def test_pieces_take_gapless_places(spark):
     rows = [(k % 50, k // 50, 1 + k * 7 % 64) for k in range(200)] + [(None, 0, 64), (None, 0, 64)]
     out = packing.pack_pieces(spark.createDataFrame(rows, "doc_id long, piece int, length long"), 64).toPandas()

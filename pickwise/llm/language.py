@@ -7,12 +7,12 @@ by a forward pass; no single segmentation is chosen, neither to learn nor to sco
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +23,7 @@ UNDETERMINED = "und"
 WORD_START = "▁"
 LONGEST_WORD = 32
 UNKNOWN = 1e-7
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 

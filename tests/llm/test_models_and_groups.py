@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pickwise.llm import context_tree, minhash, queries, vector_search
+from pickwise.llm import context_tree, language, minhash, queries, vector_search
 from pickwise.llm.components import connected_components
 from pickwise.llm.near_duplicates import near_duplicate_classes, without_near_duplicates
 from pickwise.llm.scoring import Lookup, score_texts
@@ -99,6 +99,14 @@ def test_language_of_held_out_documents(spark, sf001):
     assert out.where("lang_pred = lang").count() >= 0.95 * out.count() > 0
 
 
+def test_texts_without_letters_have_no_language(spark):
+    docs = spark.createDataFrame([(k, "some plain words", "en") for k in range(5)], "doc_id long, text string, lang string")
+    pieces = language.Pieces.load(queries.piece_file())
+    model = language.fit_languages(docs, queries.piece_file())
+    found, scores = model.predict(pieces, ["words", None, "", "12 _ ½ ²!", "ж"])
+    assert found.tolist() == ["en", "und", "und", "und", "en"] and scores.tolist() == [1, 0, 0, 0, 1]
+
+
 def test_toxicity_of_documents(spark, tmp_path):
     """Labelled texts with one insult each; every fifth is held out."""
     rng = random.Random(8)

@@ -59,6 +59,21 @@ def test_group_row_number_matches_window(spark):
     assert j.count() == 4000 and j.where("rn != rn2").count() == 0
 
 
+def test_active_users_are_joined_in_parts(spark):
+    """Without broadcasts the shuffle lies right under the sort on both sides, which Spark needs to split a part."""
+    rows = spark.createDataFrame([(u, i, 0) for u in (1, 2) for i in range(200)], "user_id long, pair_ref long, pick_b long")
+    values = rows.groupBy("user_id").agg(F.count("*").alias("n"))
+    assert [tuple(r) for r in L.with_user_values(rows, values).groupBy("user_id", "n").count().sort("user_id").collect()] == [(1, 200, 200), (2, 200, 200)]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = L.with_user_values(rows, values)._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    below = [plan[k + 1] for k, line in enumerate(plan) if "Sort [user_id" in line]
+    assert len(below) == 2 and all("Exchange hashpartitioning(user_id" in line and "_part" in line for line in below)
+
+
 def test_split_and_folds(spark):
     pairs = [(u, "choice", i, 0) for u, n in ((1, 23), (2, 5), (3, 4)) for i in range(n)]
     rows = spark.createDataFrame([p + (lab,) for p in pairs for lab in (1, 0)],

@@ -159,7 +159,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     groups = connected_components(near_duplicate_links(docs, threshold))
     rows = docs.select("doc_id", text_key().alias("node")).join(groups, "node", "left")
     rooted = rows.select("doc_id", F.coalesce("root", "node").alias("root")).checkpoint()
-    smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"))
+    smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id")).checkpoint()  # lets Spark split a large class in the join
     return rooted.join(smallest, "root").select("doc_id", "class_id")
 
 

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pickwise.llm.samples import sample_labels
+from pickwise.llm.samples import sample_documents
 from pickwise.llm.words import hash_words, mix, text_chunks
 
 FEATURE_BITS = 20
@@ -82,12 +82,13 @@ def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray, alpha: float = 1.0,
     return Weights(float(final[bias_at]), used.astype(np.int32), final[used].astype(np.float32))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most_per_label: int = 8000) -> Weights:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 16_000) -> Weights:
     """Fits the model to documents whose ``toxic`` label is 0 or 1.
 
-    At most about ``most_per_label`` documents of each label are used; this
-    bounds the fit, which runs in one task. Without labelled documents the
-    model has no weights and scores every text 0.5.
+    At most about ``most`` documents are used; this bounds the fit, which runs
+    in one task. Toxic ones keep their share among them, so scores do not rise
+    with the size of the table. Without labelled documents the model has no
+    weights and scores every text 0.5.
     """
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -103,7 +104,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_per_label: int = 8000)
         model = fit_ftrl(examples, np.array(truth, float))
         yield pd.DataFrame({"bias": [model.bias], "feature": [model.feature], "weight": [model.weight]})
 
-    sample = docs.select("doc_id", "text").join(F.broadcast(sample_labels(labels, "toxic", most_per_label)), "doc_id")
+    sample = docs.select("doc_id", "text").join(F.broadcast(sample_documents(labels, "toxic", most)), "doc_id")
     row = sample.select("text", "label").repartition(1).mapInPandas(fit, "bias double, feature array<int>, weight array<float>").first()
     if row is None:
         return Weights(0.0, np.empty(0, np.int32), np.empty(0, np.float32))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pickwise.llm import context_tree, language, minhash, queries, vector_search
+from pickwise.llm import context_tree, language, minhash, queries, toxicity, vector_search
 from pickwise.llm.components import connected_components
 from pickwise.llm.near_duplicates import near_duplicate_classes, without_near_duplicates
 from pickwise.llm.scoring import Lookup, score_texts
@@ -119,3 +119,11 @@ def test_toxicity_of_documents(spark, tmp_path):
     held_out = [k for k, _ in texts if out[k].held_out]
     assert sum(out[k].predicted == int(k % 4 == 0) for k in held_out) >= 0.95 * len(held_out) > 0
     assert 0 <= out[900].score == out[901].score < 0.5
+
+
+def test_toxicity_keeps_the_share_of_toxic_documents(spark):
+    """One in eight is toxic and the texts do not tell which, however few of them the fit uses."""
+    docs = spark.range(6400).select(F.col("id").alias("doc_id"), F.lit("the same words").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 8 == 0).cast("int").alias("toxic"))
+    for most in (400, 6400):
+        assert 0.05 < toxicity.fit_toxicity(docs, labels, most).score(["the same words"])[0] < 0.25

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.llm import decontamination, packing
-from pickwise.llm.language import UNDETERMINED, fit_languages, language
+from pickwise.llm.language import has_letter
 from pickwise.llm.near_duplicates import without_near_duplicates
-from pickwise.llm.queries import piece_file, rank_file
+from pickwise.llm.queries import rank_file
 from pickwise.llm.toxicity import fit_toxicity, toxicity
 from pickwise.session import new_run_dir
 from pickwise.sources.tables import read_table
@@ -28,8 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_undetermined(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents in no language: those without a text or without a letter."""
-    model = fit_languages(docs, piece_file())
-    return docs.where(language(F.col("text"), model, piece_file())["lang"] != UNDETERMINED) if model.languages else docs
+    return docs.where(has_letter(F.col("text")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

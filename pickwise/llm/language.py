@@ -206,3 +206,13 @@ def language(text: Column, model: LanguageModel, vocabulary: str) -> Column:
             yield pd.DataFrame({"lang": languages, "score": scores})
 
     return predict(text)
+
+
+def has_letter(text: Column) -> Column:
+    """Whether each text has a letter, and so a language; a null has none."""
+
+    @F.pandas_udf("boolean")
+    def search(texts: pd.Series) -> pd.Series:
+        return pd.Series([bool(text and _LETTER.search(text)) for text in texts], dtype=bool)
+
+    return search(text)

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pickwise.llm import context_tree, language, minhash, queries, toxicity, vector_search
 from pickwise.llm.components import connected_components
 from pickwise.llm.near_duplicates import near_duplicate_classes, without_near_duplicates
@@ -107,6 +108,13 @@ def test_texts_without_letters_have_no_language(spark):
     assert found.tolist() == ["en", "und", "und", "und", "en"] and scores.tolist() == [1, 0, 0, 0, 1]
 
 
+def test_pipeline_drops_texts_without_letters_when_no_language_is_given(spark):
+    rows = [(1, "words", None), (2, None, None), (3, "", None), (4, "12 _ ½ ²!", None), (5, "ж", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.drop_undetermined(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 5]
+
+
 def test_toxicity_of_documents(spark, tmp_path):
     """Labelled texts with one insult each; every fifth is held out."""
     rng = random.Random(8)

@@ -12,11 +12,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickwise.llm import chat_format, decontamination, language, packing, sharding, toxicity, url_filter
+from pickwise.llm import chat_format, decontamination, language, packing, sharding, toxicity, url_filter, word_tokens
 from pickwise.llm.near_duplicates import near_duplicate_classes
+from pickwise.llm.ranked_search import rank_documents
 from pickwise.llm.samples import in_fold
 from pickwise.llm.scoring import score_texts
 from pickwise.llm.vector_search import nearest_vectors
+from pickwise.llm.whitening import whitened_vectors
 from pickwise.sources.tables import read_table
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
@@ -32,6 +34,11 @@ def piece_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def word_file() -> str:
+    """The vocabulary of 49,408 word pieces in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def digest_conversations(turns: DataFrame) -> DataFrame:
     """Formats conversations and sums up what can be read back from the formatted text.
 
@@ -139,3 +146,26 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     scored = score_texts(docs, ~in_fold(F.col("doc_id"), 1))
     return scored.withColumn("learned", ~F.col("learned")).withColumnRenamed("learned", "held_out")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the 32 leading components of all of them, each with variance 1."""
+    return whitened_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many word pieces every document has, with digests of their ids and of the text decoded from them."""
+    docs = read_table(spark, tables_dir, "documents")
+    ids = docs.select("doc_id", word_tokens.encode(F.col("text"), word_file()).alias("ids"))
+    decoded = ids.withColumn("decoded", word_tokens.decode(F.col("ids"), word_file()))
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

@@ -97,8 +97,11 @@ def pick_features(fallback: DataFrame, draft_history: DataFrame, view: DataFrame
     return j.select("pick_id", "user_id", "league_id", "draft_season", "round", *K.PLAYER_FEATURES)
 
 
-def draft_pairs(picks: DataFrame) -> DataFrame:
-    """Earlier-round pick over later-round pick within each draft, with repeats by weight."""
+def draft_pairs(picks: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Earlier-round pick over later-round pick within each draft, with repeats by weight.
+
+    ``keep`` names columns of the earlier pick that the pair shall have too, such as the draft's season.
+    """
     a = picks.select(*[F.col(c).alias("a_" + c) for c in picks.columns])
     b = picks.select(*[F.col(c).alias("b_" + c) for c in picks.columns])
     cond = (
@@ -118,6 +121,7 @@ def draft_pairs(picks: DataFrame) -> DataFrame:
         F.col("a_pick_id").alias("pick_a"),
         F.col("b_pick_id").alias("pick_b"),
         reps.alias("reps"),
+        *[F.col("a_" + c).alias(c) for c in keep],
         *deltas,
     )
 

@@ -119,9 +119,14 @@ def blended_ranking(pools: DataFrame, models: DataFrame, users: DataFrame, cut:
     j = users.select("user_id", "season").join(models, ["user_id", "season"], "left").join(
         F.broadcast(pools), "season"
     )
-    j = with_expected_wins(j)
+    return blend(j, ["user_id", "season"], cut)
+
+
+def blend(rows: DataFrame, keys: list[str], cut: int) -> DataFrame:
+    """The blended ranking of each row's own ``pool``, with the model (if any) in the same row."""
+    j = with_expected_wins(rows)
     j = j.select(
-        "user_id", "season", "pool", F.when(F.col("weights").isNotNull(), F.col("t")).alias("t"),
+        *keys, "pool", F.when(F.col("weights").isNotNull(), F.col("t")).alias("t"),
         F.coalesce(F.col("confidence"), F.lit("NO MODEL")).alias("confidence"),
     )
     n = F.size("pool").cast("double")
@@ -151,10 +156,9 @@ def blended_ranking(pools: DataFrame, models: DataFrame, users: DataFrame, cut:
         .otherwise(F.lit(0)),
     )
     final = F.when(F.col("t").isNotNull(), ordered).otherwise(scored)
-    rows = j.select("user_id", "season", "confidence", F.posexplode(F.slice(final, 1, cut)).alias("_i", "r"))
+    rows = j.select(*keys, "confidence", F.posexplode(F.slice(final, 1, cut)).alias("_i", "r"))
     out = rows.select(
-        "user_id",
-        "season",
+        *keys,
         (F.col("_i") + 1).cast("int").alias("final_rank"),
         F.col("r.player_id").alias("player_id"),
         F.col("r.name").alias("name"),

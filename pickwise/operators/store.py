@@ -77,7 +77,7 @@ def season_top_k(view: DataFrame, k: int = K.EXPORT_TOP) -> DataFrame:
     return top.select("season", F.col("rank").cast("int"), "player_id", F.col("fantasy_ppg").alias("score"))
 
 
-def stat_rank(view: DataFrame, pool: int = K.RANK_POOL, min_games: int = K.RANK_MIN_GAMES) -> DataFrame:
+def stat_rank(view: DataFrame, pool: int | None = K.RANK_POOL, min_games: int = K.RANK_MIN_GAMES) -> DataFrame:
     """Per season the statistical pool: at least ``min_games`` games, by score (null as 0)."""
     eligible = view.where(F.col("gp") >= min_games) if min_games else view
     order = [F.desc(F.coalesce(F.col("fantasy_ppg"), F.lit(0.0))), F.asc("player_id")]

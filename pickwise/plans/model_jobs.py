@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.functions.columns import round_half_up
 from pickwise.operators import backtest
 from pickwise.operators import choices as ch
-from pickwise.operators import drafts
+from pickwise.operators import drafts, drift
 from pickwise.operators import learning as L
 from pickwise.operators import models as mo
+from pickwise.operators.fits import CURVE_MODELS, FOLD_MODELS, FULL_SIZE, MAIN, fit_models, fit_prefixes
 from pickwise.plans.common import output_dir, sub, tables, view, write_table
-from pickwise.session import work_area
-from pickwise.sources.tables import path_exists
 
 SPLIT_SEED = 42
 
@@ -80,22 +80,18 @@ def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- preparing and fitting -----------------------------------------------------
 
 
-def prepare(spark: SparkSession, tables_dir: str, seed: int = SPLIT_SEED, users: DataFrame | None = None):
-    """Trainable rows with split, folds and standardized features, checkpointed for the fits.
+def preference_pairs(t, history=None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """All pairs that users' models learn from, each once: usable choices and draft picks.
 
-    ``users`` (user_id) limits the rows to these users.
+    ``history`` are logged choices to use in place of the landed ones. ``keep``
+    names columns of theirs to carry along; draft pairs have 0 there.
     """
-    work_area(spark)
-    t, deltas, ts = _training(spark, tables_dir)
-    if users is not None:
-        ts = ts.join(users.distinct(), "user_id", "left_semi")
-    rows = ts.where(F.col("trainable")).drop("trainable").persist()
-    moments = L.feature_moments(rows).checkpoint()
-    order = L.pair_order(rows, seed)
-    split = L.with_split(rows, order)
-    z = L.standardized(split, moments).checkpoint()
-    rows.unpersist()
-    return t, deltas, moments, z
+    v = view(t)
+    logged = ch.logged_choices(t.choices) if history is None else history
+    deltas = ch.pair_deltas(logged, ch.season_features(v), ("choice_id", "user_id", *keep))
+    _, fallback = _draft_inputs(t, v)
+    picks = drafts.draft_pairs(drafts.pick_features(fallback, t.draft_history, v))
+    return L.preference_pairs(deltas, picks.withColumns({c: F.lit(0).cast("long") for c in keep}), keep)
 
 
 def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,102 +109,82 @@ def stratified_split(spark: SparkSession, tables_dir: str, seed: int = SPLIT_SEE
     return split.select(*L.PAIR_KEY, "label", "side")
 
 
-def fit_models(z: DataFrame, folds: bool, curve: bool) -> DataFrame:
-    """Every main model, and optionally the fold and learning-curve models, in one fit.
-
-    All start from zero: a warm start from the main model helps the large fold
-    models but sends the small learning-curve sizes far from their optimum.
-    """
-    pairs = z.where(F.col("label") == 1)
-    return L.fit_logistic(pairs, L.model_memberships(True, folds, curve)).checkpoint()
-
-
-def _main_fit(z: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fits the main models and measures train and test accuracy (4 dp)."""
-    params = fit_models(z, folds=False, curve=False)
-    keyed = z.withColumn("fold", F.lit(L.MAIN_FOLD)).withColumn("size", F.lit(L.FULL_SIZE))
-    pred = L.predictions(keyed, params.drop("iterations"), L.MODEL_KEY)
-    acc = L.weighted_accuracy(pred, ["user_id", "side"], "acc")
-    wide = acc.groupBy("user_id").agg(
-        F.max(F.when(F.col("side") == "train", F.col("acc"))).alias("train_accuracy"),
-        F.max(F.when(F.col("side") == "test", F.col("acc"))).alias("test_accuracy"),
-    )
-    wide = wide.select(
+def preference_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trainable user the fitted coefficients, intercept and train/test accuracy."""
+    fits = fit_models(preference_pairs(tables(spark, tables_dir)), ["user_id"], [MAIN], SPLIT_SEED)
+    coefs = fits.select("*", F.posexplode("coefs").alias("place", "coef"))
+    return coefs.select(
         "user_id",
+        F.get(F.array(*[F.lit(f) for f in L.FEATURES]), F.col("place")).alias("feature"),
+        (F.col("place") + 1).cast("int").alias("position"),
+        "coef",
+        F.lit(0.0).alias("intercept"),
         round_half_up(F.col("train_accuracy"), 4).alias("train_accuracy"),
-        round_half_up(F.col("test_accuracy"), 4).alias("test_accuracy"),
+        round_half_up(F.col("held_accuracy"), 4).alias("test_accuracy"),
     )
-    return params, wide
-
 
-def preference_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per trainable user the fitted coefficients, intercept and train/test accuracy."""
-    _, _, moments, z = prepare(spark, tables_dir)
-    params, acc = _main_fit(z)
-    coefs = L.coefficient_rows(params, moments)
-    return coefs.join(acc, "user_id").select(
-        "user_id", "feature", "position", "coef", "intercept", "train_accuracy", "test_accuracy"
-    )
 
+def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trainable user the mean accuracy over five folds of pairs.
 
-def _fold_accuracy(z: DataFrame, params: DataFrame, sizes: list[int]) -> DataFrame:
-    """Accuracy of each (user, fold k, size) model on the rows of fold k."""
-    held = z.withColumn("fold", F.col("pair_fold")).select(
-        "*", F.explode(F.array(*[F.lit(s) for s in sizes])).alias("size")
-    )
-    pred = L.predictions(held, params.drop("iterations"), L.MODEL_KEY)
-    return L.weighted_accuracy(pred, L.MODEL_KEY, "valid")
+    A user with fewer than five pairs has folds without held-out rows; the mean
+    runs over the folds that have them. With a single pair no fold can be both
+    trained and tested, so the accuracy is null.
+    """
+    fits = fit_models(preference_pairs(tables(spark, tables_dir)), ["user_id"], FOLD_MODELS, SPLIT_SEED)
+    return fits.groupBy("user_id").agg(F.lit(len(FOLD_MODELS)).alias("folds"), F.avg("held_accuracy").alias("cv_accuracy"))
 
 
-def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per trainable user the mean accuracy over five folds of pairs."""
-    _, _, _, z = prepare(spark, tables_dir)
-    params = fit_models(z, folds=True, curve=False)
-    acc = _fold_accuracy(z, params, [L.FULL_SIZE])
-    # A user with fewer than five pairs has folds without held-out rows; the
-    # mean runs over the folds that have them. With a single pair no fold can be
-    # both trained and tested, so the accuracy is null.
-    means = acc.groupBy("user_id").agg(F.avg("valid").alias("cv_accuracy"))
-    users = z.select("user_id").distinct()
-    return users.join(means, "user_id", "left").select("user_id", F.lit(L.N_FOLDS).cast("int").alias("folds"), "cv_accuracy")
-
-
-def _learning_curve(z: DataFrame, params: DataFrame) -> DataFrame:
-    sizes = list(range(1, L.FULL_SIZE + 1))
-    model_rows = L.expand_to_models(z, L.model_memberships(False, True, True)).withColumnRenamed(
-        "m_fold", "fold"
-    ).withColumnRenamed("m_size", "size")
-    train_pred = L.predictions(model_rows, params.drop("iterations"), L.MODEL_KEY)
-    train_acc = L.weighted_accuracy(train_pred, L.MODEL_KEY, "train")
-    valid_acc = _fold_accuracy(z, params, sizes)
-    j = train_acc.join(valid_acc, L.MODEL_KEY)
-    return j.groupBy("user_id", "size").agg(
-        (F.col("size") / F.lit(float(L.FULL_SIZE))).alias("fraction"),
+def _learning_curve(fits: DataFrame) -> DataFrame:
+    """One row per user and size. Accuracies that no fold can give, as with a single pair, are null."""
+    return fits.where(F.col("fold") >= 0).groupBy("user_id", "size").agg(
+        (F.col("size") / F.lit(float(FULL_SIZE))).alias("fraction"),
         F.avg("train_rows").alias("train_size"),
-        F.avg("train").alias("train_mean"),
-        F.stddev_pop("train").alias("train_std"),
-        F.avg("valid").alias("valid_mean"),
-        F.stddev_pop("valid").alias("valid_std"),
+        F.avg("train_accuracy").alias("train_mean"),
+        F.stddev_pop("train_accuracy").alias("train_std"),
+        F.avg("held_accuracy").alias("valid_mean"),
+        F.stddev_pop("held_accuracy").alias("valid_std"),
     ).drop("size")
 
 
 def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per trainable user train and validation accuracy at ten training sizes over five folds."""
-    _, _, _, z = prepare(spark, tables_dir)
-    params = fit_models(z, folds=True, curve=True)
-    return _learning_curve(z, params).select(
-        "user_id", "fraction", "train_size", "train_mean", "train_std", "valid_mean", "valid_std"
-    )
+    return _learning_curve(fit_models(preference_pairs(tables(spark, tables_dir)), ["user_id"], CURVE_MODELS, SPLIT_SEED))
+
 
+def preference_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each user valued in each draft season, and how that differs from the season before.
+
+    All of a user's differences are scaled alike, so the coefficients of two
+    seasons compare. Seasons with too few picks are skipped.
+    """
+    t = tables(spark, tables_dir)
+    v = view(t)
+    _, fallback = _draft_inputs(t, v)
+    picks = drafts.draft_pairs(drafts.pick_features(fallback, t.draft_history, v), ("draft_season",))
+    return drift.preference_drift(picks.withColumnRenamed("draft_season", "season"), SPLIT_SEED)
 
-def register_models(spark: SparkSession, fits: DataFrame, out_dir: str) -> DataFrame:
-    """Appends coefficient rows, then one registry row per model with its top five features.
+
+def model_weights(fits: DataFrame) -> DataFrame:
+    """Adds the registry's form of each fit: intercept and array<struct<feature, mean, std, coef>>."""
+    names = F.array(*[F.lit(f) for f in L.FEATURES])
+    scaled = F.zip_with(names, "stds", lambda f, s: F.struct(f.alias("feature"), F.lit(0.0).alias("mean"), s.alias("std")))
+    weights = F.zip_with(scaled, "coefs", lambda w, c: F.struct(w["feature"].alias("feature"), w["mean"].alias("mean"), w["std"].alias("std"), c.alias("coef")))
+    return fits.withColumns({"intercept": F.lit(0.0), "weights": weights})
+
+
+def register_models(spark: SparkSession, fits: DataFrame, out_dir: str, batch: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Writes coefficient rows, then one registry row per model with its top five features.
 
     Coefficients are written first: a registry row never points to a model
-    whose coefficients are missing. Returns the coefficient rows.
+    whose coefficients are missing. The models of a stream's ``batch`` have a
+    folder of their own, so a batch that runs again replaces them. Returns the
+    coefficient rows.
     """
+    folder = "" if batch is None else f"batch={batch}"
+    mode = "append" if batch is None else "overwrite"
     coefs = mo.model_coefficients(fits)
-    write_table(coefs, sub(out_dir, "model_coefficients"), mode="append")
+    write_table(coefs, os.path.join(out_dir, "model_coefficients", folder), mode=mode)
     registry = fits.select(
         "model_id",
         "user_id",
@@ -220,75 +196,56 @@ def register_models(spark: SparkSession, fits: DataFrame, out_dir: str) -> DataF
         "weights",
         mo.top_feature_array(F.col("weights")).alias("top_features"),
         "model_path",
+        *keep,
     )
-    write_table(registry, sub(out_dir, "model_registry"), mode="append")
-    return spark.read.parquet(sub(out_dir, "model_coefficients")).join(
+    write_table(registry, os.path.join(out_dir, "model_registry", folder), mode=mode)
+    return spark.read.schema(coefs.schema).parquet(os.path.join(out_dir, "model_coefficients", folder)).join(
         fits.select("model_id"), "model_id", "left_semi"
     )
 
 
+def _registrable(fits: DataFrame, model_id: Column, trained_at: Column, out_dir: str) -> DataFrame:
+    columns = {
+        "model_id": F.abs(model_id),
+        "trained_at": trained_at.cast("timestamp"),
+        "swipe_count": F.col("choices").cast("int"),
+        "test_accuracy": F.col("held_accuracy"),
+        "model_path": F.lit(sub(out_dir, "model_coefficients")),
+    }
+    return model_weights(fits.where(F.col("fold") == MAIN[0])).withColumns(columns)
+
+
 def train_preference_model(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, trained_at: dt.datetime | None = None
 ) -> DataFrame:
     """Per trainable user: fit, assess, register (coefficients, registry row) and write the learning curve."""
     out = output_dir(spark, "train_preference_model", out_dir)
     when = trained_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    _, deltas, moments, z = prepare(spark, tables_dir)
-    params = fit_models(z, folds=True, curve=True)
-    main = params.where(F.col("fold") == L.MAIN_FOLD)
-    keyed = z.withColumn("fold", F.lit(L.MAIN_FOLD)).withColumn("size", F.lit(L.FULL_SIZE))
-    acc = L.weighted_accuracy(L.predictions(keyed, main.drop("iterations"), L.MODEL_KEY), ["user_id", "side"], "acc")
-    acc = acc.groupBy("user_id").agg(
-        F.max(F.when(F.col("side") == "train", F.col("acc"))).alias("train_accuracy"),
-        F.max(F.when(F.col("side") == "test", F.col("acc"))).alias("test_accuracy"),
-    )
-    swipes = deltas.groupBy("user_id").agg(F.count(F.lit(1)).cast("int").alias("swipe_count"))
-    fits = (
-        L.weights_array(main, moments)
-        .join(acc, "user_id")
-        .join(swipes, "user_id", "left")
-        .select(
-            F.abs(F.xxhash64("user_id", F.lit(when.isoformat()))).alias("model_id"),
-            "user_id",
-            F.lit(when).cast("timestamp").alias("trained_at"),
-            F.coalesce(F.col("swipe_count"), F.lit(0)).alias("swipe_count"),
-            "train_accuracy",
-            "test_accuracy",
-            "intercept",
-            "weights",
-            F.lit(sub(out, "model_coefficients")).alias("model_path"),
-        )
-        .checkpoint()
-    )
-    register_models(spark, fits, out)
-    write_table(_learning_curve(z, params.where(F.col("fold") != L.MAIN_FOLD)), sub(out, "learning_curve"))
-    return spark.read.parquet(sub(out, "model_registry")).join(fits.select("model_id"), "model_id", "left_semi").select(
+    fits = fit_models(preference_pairs(tables(spark, tables_dir)), ["user_id"], [MAIN, *CURVE_MODELS], SPLIT_SEED).checkpoint()
+    main = _registrable(fits, F.xxhash64("user_id", F.lit(when.isoformat())), F.lit(when), out)
+    register_models(spark, main, out)
+    write_table(_learning_curve(fits), sub(out, "learning_curve"))
+    return spark.read.parquet(sub(out, "model_registry")).join(main.select("model_id"), "model_id", "left_semi").select(
         "user_id", "trained_at", "swipe_count", "train_accuracy", "test_accuracy", "top_features"
     )
 
 
-def retrain_users(spark: SparkSession, tables_dir: str, milestones: DataFrame, out_dir: str) -> None:
-    """Retrains the users of ``milestones`` (user_id, milestone) and registers one model per milestone.
+def train_as_of(spark: SparkSession, tables_dir: str, history: DataFrame, wanted: DataFrame, out_dir: str, batch: int, assess: bool) -> None:
+    """Trains users' models on their first ``upto`` logged choices and their drafts, and registers them.
 
-    The model_id follows from user and milestone; a milestone that the registry
-    in ``out_dir`` already holds is not trained again.
+    ``wanted`` has user_id and upto, ``history`` the logged choices with their
+    number ``nth``. With ``assess`` the registry also gets the accuracy over five folds.
     """
-    ids = milestones.select("user_id", "milestone", F.abs(F.xxhash64("user_id", "milestone")).alias("model_id"))
-    if path_exists(spark, sub(out_dir, "model_registry")):
-        known = spark.read.parquet(sub(out_dir, "model_registry"))
-        ids = ids.join(known.select("model_id"), "model_id", "left_anti")
-    ids = ids.checkpoint()
-    if ids.isEmpty():
+    wanted = wanted.select("user_id", F.col("upto").cast("long")).checkpoint()
+    if wanted.isEmpty():
         return
-    _, _, moments, z = prepare(spark, tables_dir, users=ids.select("user_id"))
-    params, accuracy = _main_fit(z)
-    fits = L.weights_array(params, moments).join(accuracy, "user_id").join(ids, "user_id")
-    columns = {
-        "trained_at": F.current_timestamp(),
-        "swipe_count": F.col("milestone"),
-        "model_path": F.lit(sub(out_dir, "model_coefficients")),
-    }
-    register_models(spark, fits.withColumns(columns).checkpoint(), out_dir)
+    users = wanted.select("user_id").distinct()
+    pairs = preference_pairs(tables(spark, tables_dir), history.join(users, "user_id", "left_semi"), ("nth",))
+    fits = fit_prefixes(pairs, wanted, [MAIN, *(FOLD_MODELS if assess else [])], SPLIT_SEED).checkpoint()
+    main = _registrable(fits, F.xxhash64("user_id", "upto"), F.current_timestamp(), out_dir)
+    folds = fits.where(F.col("fold") >= 0).groupBy("user_id", "upto").agg(round_half_up(F.avg("held_accuracy"), 4).alias("cv_accuracy"))
+    main = main.join(folds, ["user_id", "upto"], "left").withColumn("milestone", F.col("upto").cast("int")).checkpoint()
+    register_models(spark, main, out_dir, batch, ("milestone", "cv_accuracy"))
 
 
 # --- reading the registry ------------------------------------------------------

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pickwise import constants as K
 from pickwise.operators import models as mo
 from pickwise.operators import ranking as rk
-from pickwise.operators import reports, store
+from pickwise.operators import reports, store, waivers
 from pickwise.plans.common import output_dir, sub, tables, view, write_and_read
 
 # Name queries used when a job is run without its own list.
@@ -80,6 +80,18 @@ def named_player_rankings(
     )
 
 
+def waiver_board(spark: SparkSession, tables_dir: str, season: str = K.CURRENT_SEASON) -> DataFrame:
+    """Per user and league the best 40 players that no team has, by score and the user's taste."""
+    t = tables(spark, tables_dir)
+    v = view(t).where(F.col("season") == season)
+    listed = rk.pool_arrays(store.stat_rank(v, pool=None).withColumnRenamed("fantasy_ppg", "score"), v)
+    free = waivers.free_players(waivers.latest_rosters(t.roster_feed, season), listed)
+    board = waivers.waiver_board(t.draft_history, free, _models_with_confidence(t, season))
+    return board.join(t.players.select("player_id", "position"), "player_id").select(
+        "user_id", "league_id", "final_rank", "player_id", "name", "position", "stat_rank", "score", "expected_wins", "blend", "confidence"
+    )
+
+
 def rank_movement(spark: SparkSession, tables_dir: str, season: str = K.CURRENT_SEASON) -> DataFrame:
     """How far each ranked player moved between stat rank and blended rank."""
     r = _ranking(spark, tables_dir, season, None)

@@ -23,10 +23,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def _storage(spark: SparkSession, path: str):
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on the storage that its path names, local or not."""
-    found = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+    storage, found = _storage(spark, path)
+    return storage.exists(found)
+
+
+def path_is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a single file, on whatever storage."""
+    storage, found = _storage(spark, path)
+    return storage.exists(found) and storage.getFileStatus(found).isFile()
 
 
 class Tables:

@@ -1,12 +1,14 @@
-"""The many-model logistic fit, skew-safe numbering, splits and folds."""
+"""The preference fits, skew-safe numbering, splits and folds."""
 
 import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pickwise.operators import fits
 from pickwise.operators import learning as L
 from pickwise.operators.ranks import group_row_number
+from pickwise.plans import model_jobs
 
 
 def numpy_fit(x, y, w, C=1.0):
@@ -26,26 +28,81 @@ def numpy_fit(x, y, w, C=1.0):
     return b
 
 
-def test_fit_matches_numpy(spark):
-    rng = np.random.default_rng(3)
+PAIR_SCHEMA = "user_id long, source string, pair_ref long, pick_b long, weight double, nth long, " + ", ".join(f"{f} double" for f in L.FEATURES)
+
+
+def made_up_pairs(spark, sizes, seed=3):
+    """Pairs of made-up users as the winner sees them, numbered in the order of the choices; the first ten are draft picks."""
+    rng = np.random.default_rng(seed)
     rows, data = [], {}
-    for user, n in ((1, 40), (2, 200)):
-        x = rng.normal(size=(n, len(L.FEATURES)))
-        truth = rng.normal(size=len(L.FEATURES))
-        y = (rng.random(n) < 1 / (1 + np.exp(-(x @ truth)))).astype(float)
+    for user, n in sizes.items():
+        x = rng.normal(size=(n, len(L.FEATURES))) * np.arange(1, 19)
+        eta = (x / np.arange(1, 19)) @ rng.normal(size=len(L.FEATURES))
+        x = np.where((rng.random(n) < 1 / (1 + np.exp(-eta)))[:, None], x, -x)
         w = rng.integers(1, 4, size=n).astype(float)
-        won = np.where(y[:, None] == 1, x, -x)  # the winner's view of each pair
-        rows += [(user, i + 1, n, float(w[i]), *map(float, won[i])) for i in range(n)]
-        data[user] = (np.vstack([won, -won]), np.repeat([1.0, 0.0], n), np.tile(w, 2))
-    schema = "user_id long, pair_rank long, n_pairs long, weight double, " + ", ".join(
-        f"z_{i} double" for i in range(len(L.FEATURES)))
-    main = F.array(F.struct(F.lit(L.MAIN_FOLD).alias("fold"), F.lit(L.FULL_SIZE).alias("size")))
-    params = L.fit_logistic(spark.createDataFrame(rows, schema), main).collect()
-    assert [(r.fold, r.size) for r in params] == [(L.MAIN_FOLD, L.FULL_SIZE)] * 2
-    for r in params:
-        expected = numpy_fit(*data[r.user_id])
-        got = np.array([r[f"b{i}"] for i in range(L.P)])
-        assert np.allclose(got, expected, rtol=1e-6, atol=1e-8)
+        rows += [(user, "draft" if i < 10 else "choice", i, 0, float(w[i]), max(0, i - 9), *map(float, x[i])) for i in range(n)]
+        data[user] = x, w
+    return spark.createDataFrame(rows, PAIR_SCHEMA).repartition(5), data
+
+
+def expected_fit(x, w):
+    std = np.sqrt(w @ x**2 / w.sum())
+    return numpy_fit(np.vstack([x / std, -x / std]), np.repeat([1.0, 0.0], len(x)), np.tile(w, 2))[1:], std
+
+
+@pytest.mark.parametrize("most_pairs", [fits.MOST_PAIRS, 100])
+def test_fit_matches_numpy(spark, monkeypatch, most_pairs):
+    """Users above ``most_pairs`` are spread over tasks, two at a time; the results are the same."""
+    monkeypatch.setattr(fits, "OWNERS_AT_ONCE", 2)
+    pairs, data = made_up_pairs(spark, {1: 40, 2: 200, 3: 150, 4: 160, 5: 2})
+    found = fits.fit_models(pairs, ["user_id"], [fits.WHOLE, fits.MAIN], 42, most_pairs=most_pairs).collect()
+    whole = {r.user_id: r for r in found if r.fold == fits.WHOLE[0]}
+    assert sorted(whole) == [1, 2, 3, 4] and len(found) == 8  # the rows of user 5 weigh too little
+    for user, r in whole.items():
+        b, std = expected_fit(*data[user])
+        assert np.allclose(r.coefs, b, rtol=1e-6, atol=1e-8) and np.allclose(r.stds, std)
+        right = data[user][1][(data[user][0] / std) @ b > 0].sum() / data[user][1].sum()
+        assert r.train_accuracy == pytest.approx(right) and r.choices == len(data[user][0]) - 10 and r.train_rows == 2 * len(data[user][0])
+    assert all(0 <= r.held_accuracy <= 1 for r in found if r.fold == fits.MAIN[0])
+
+
+def test_both_ways_to_fit_agree_on_every_model(spark):
+    pairs, _ = made_up_pairs(spark, {1: 60, 2: 7})
+    models = [fits.MAIN, *fits.CURVE_MODELS]
+    one, spread = (fits.fit_models(pairs, ["user_id"], models, 42, most_pairs=n).toPandas().sort_values(["user_id", "fold", "size"]) for n in (1000, 5))
+    assert len(one) == len(spread) == 2 * len(models)
+    for column in ("train_rows", "train_accuracy", "held_accuracy"):
+        assert np.allclose(one[column].astype(float), spread[column].astype(float), equal_nan=True)
+    assert np.allclose(np.stack(one["coefs"]), np.stack(spread["coefs"]), atol=1e-8)
+
+
+def test_values_that_are_no_numbers_end_a_fit_at_once(spark):
+    """One such value spoils the user's scaling and so all of the user's models, but nobody else's."""
+    pairs, _ = made_up_pairs(spark, {1: 30, 2: 30})
+    broken = F.when((F.col("user_id") == 1) & (F.col("pair_ref") == 4), float("nan")).otherwise(F.col("delta_reb"))
+    found = fits.fit_models(pairs.withColumn("delta_reb", broken), ["user_id"], [fits.MAIN], 42).collect()
+    assert {r.user_id: r.coefs is None for r in found} == {1: True, 2: False}
+    state = fits.Newton.start(np.zeros((1, 2)))
+    state.step(state.sums(np.full((3, 2), np.nan), np.ones(3), np.ones((3, 1), bool)), 1.0, 1e-8)
+    assert state.done.all()
+
+
+@pytest.mark.parametrize("most_pairs", [fits.MOST_PAIRS, 60])
+def test_models_as_of_a_choice_ignore_later_ones(spark, most_pairs):
+    pairs, data = made_up_pairs(spark, {1: 90, 2: 30})
+    wanted = spark.createDataFrame([(1, 20), (1, 40), (1, 80), (2, 20)], "user_id long, upto long")
+    found = fits.fit_prefixes(pairs, wanted, [fits.WHOLE], 42, most_pairs=most_pairs, together=2).collect()
+    assert sorted((r.user_id, r.upto) for r in found) == [(1, 20), (1, 40), (1, 80), (2, 20)]
+    for r in found:
+        x, w = (v[: 10 + r.upto] for v in data[r.user_id])  # ten draft picks are known from the start
+        assert np.allclose(r.coefs, expected_fit(x, w)[0], rtol=1e-6, atol=1e-8) and r.choices == r.upto
+
+
+def test_a_single_pair_keeps_its_learning_curve(spark):
+    pairs, _ = made_up_pairs(spark, {1: 1})
+    curve = model_jobs._learning_curve(fits.fit_models(pairs.withColumn("weight", F.lit(5.0)), ["user_id"], fits.CURVE_MODELS, 42)).collect()
+    assert sorted(r.fraction for r in curve) == [s / 10 for s in range(1, 11)]
+    assert all((r.train_size, r.train_mean, r.valid_mean) == (1.6, 1.0, None) for r in curve)
 
 
 def test_group_row_number_matches_window(spark):
@@ -90,11 +147,14 @@ def test_split_and_folds(spark):
     assert sorted(split.select(*L.PAIR_KEY, "side").collect()) == sorted(again.select(*L.PAIR_KEY, "side").collect())
 
 
-def test_curve_sizes_are_nested(spark):
-    rows = spark.createDataFrame([(1, r, 37) for r in range(1, 38)], "user_id long, pair_rank long, n_pairs long")
-    rows = rows.withColumn("pair_fold", ((F.col("pair_rank") - 1) % 5).cast("int")).withColumn("side", F.lit("train"))
-    m = L.expand_to_models(rows, L.model_memberships(False, True, True))
-    counts = {(r.m_fold, r.m_size): r.n for r in m.groupBy("m_fold", "m_size").agg(F.count(F.lit(1)).alias("n")).collect()}
+def test_curve_sizes_are_nested():
+    rank = np.arange(1, 38)
+    train, held = fits.members(rank, 37, fits.CURVE_MODELS)
     for k in range(5):
-        train = 37 - len([r for r in range(1, 38) if (r - 1) % 5 == k])
-        assert [counts[(k, s)] for s in range(1, 11)] == [max(s * train // 10, 1) for s in range(1, 11)]
+        own = [m for m, (fold, _) in enumerate(fits.CURVE_MODELS) if fold == k]
+        others = 37 - len([r for r in range(1, 38) if (r - 1) % 5 == k])
+        assert train[:, own].sum(axis=0).tolist() == [max(s * others // 10, 1) for s in range(1, 11)]
+        assert all((train[:, a] <= train[:, b]).all() for a, b in zip(own, own[1:]))
+        assert not (train[:, own] & held[:, own]).any() and held[:, own[0]].sum() == 37 - others
+    train, held = fits.members(rank, 37, [fits.MAIN])
+    assert held.sum() == 7 and (train ^ held).all()

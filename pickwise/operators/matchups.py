@@ -37,24 +37,32 @@ def pool_pairs(pool: DataFrame, band: bool) -> DataFrame:
     return a.join(F.broadcast(b), cond)
 
 
-def open_pairs(users: DataFrame, pairs: DataFrame, seen: DataFrame) -> DataFrame:
-    """(user_id, open): the pool pairs that each user has not compared yet, as one array.
+def _pair_array(pairs: DataFrame) -> DataFrame:
+    """One row with all pairs as an array, by rank."""
+    return pairs.agg(F.sort_array(F.collect_list(F.struct("rank_a", "rank_b", "player_a_id", "player_b_id"))).alias("pairs"))
+
+
+def _open_places(users: DataFrame, pool: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each user with the row of ``pool`` and ``left``: the places in its array of pairs that the user has not compared yet, in order.
 
     Only the places of a user's seen pairs in the pool's array are gathered
     (at most one for each pool pair), so no candidate rows are made or moved.
     """
-    entry = F.struct("rank_a", "rank_b", "player_a_id", "player_b_id")
-    pool = pairs.agg(F.sort_array(F.collect_list(entry)).alias("pairs"))
     places = pool.select(F.posexplode("pairs").alias("place", "p")).select(
         "place",
         F.least("p.player_a_id", "p.player_b_id").alias("id_low"),
         F.greatest("p.player_a_id", "p.player_b_id").alias("id_high"),
     )
     known = seen.join(F.broadcast(places), ["id_low", "id_high"]).groupBy("user_id").agg(F.collect_set("place").alias("known"))
-    rows = attach_row(users.join(known, "user_id", "left"), pool)
-    every = F.transform("pairs", lambda p, place: place)
-    left = F.array_except(every, F.coalesce("known", F.array().cast("array<int>")))
-    return rows.select("user_id", F.transform(left, lambda place: F.get("pairs", place)).alias("open"))
+    rows = attach_row(users.join(known, "user_id", "left"), pool.withColumn("every", F.transform("pairs", lambda p, place: place)))
+    left = F.array_except("every", F.coalesce("known", F.array().cast("array<int>")))
+    return rows.select("user_id", *pool.columns, left.alias("left"))
+
+
+def open_pairs(users: DataFrame, pairs: DataFrame, seen: DataFrame) -> DataFrame:
+    """(user_id, open): the pool pairs that each user has not compared yet, as one array."""
+    left = _open_places(users, _pair_array(pairs), seen)
+    return left.select("user_id", F.transform("left", lambda place: F.get("pairs", place)).alias("open"))
 
 
 def _pair_rows(open_: DataFrame) -> DataFrame:
@@ -75,21 +83,19 @@ def matchup_fallback(users: DataFrame, pool: DataFrame, seen: DataFrame) -> Data
 
 
 def next_matchup(users: DataFrame, pool: DataFrame, seen: DataFrame, seed: int = 7) -> DataFrame:
-    """One uniformly chosen open pair per user: the one with the smallest seeded hash.
+    """One uniformly chosen open pair per user: a close one, or any other if no close one is left.
 
-    It is picked inside the user's row; the same seed gives the same pair on rerun.
+    The pool's array has the close pairs first and all pairs behind them, so a
+    user's open places begin with the close ones. A seeded hash of the user says
+    which place is taken; the same seed gives the same pair on rerun.
     """
-    close = open_pairs(users, pool_pairs(pool, band=True), seen)
-    rows = close.where(F.size("open") > 0).unionByName(_fallback(close, pool, seen))
-    drawn = F.transform(
-        "open",
-        lambda p: F.struct(
-            F.xxhash64(F.lit(seed), "user_id", p["player_a_id"], p["player_b_id"]).alias("draw"),
-            p["player_a_id"].alias("player_a_id"),
-            p["player_b_id"].alias("player_b_id"),
-        ),
-    )
-    picked = rows.select("user_id", F.array_min(drawn).alias("p")).where(F.col("p").isNotNull())
+    close = _pair_array(pool_pairs(pool, band=True)).select(F.col("pairs").alias("close"))
+    both = attach_row(_pair_array(pool_pairs(pool, band=False)), close)
+    both = both.select(F.concat("close", "pairs").alias("pairs"), F.size("close").alias("n_close"))
+    rows = _open_places(users, both, seen)
+    n = F.array_size(F.filter("left", lambda place: place < F.col("n_close")))
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "user_id"), F.when(n > 0, n).otherwise(F.size("left")))
+    picked = rows.where(F.size("left") > 0).select("user_id", F.get("pairs", F.get("left", drawn.cast("int"))).alias("p"))
     return picked.select("user_id", "p.player_a_id", "p.player_b_id")
 
 

@@ -212,7 +212,7 @@ def _registrable(fits: DataFrame, model_id: Column, trained_at: Column, out_dir:
         "test_accuracy": F.col("held_accuracy"),
         "model_path": F.lit(sub(out_dir, "model_coefficients")),
     }
-    return model_weights(fits.where(F.col("fold") == MAIN[0])).withColumns(columns)
+    return model_weights(fits.where((F.col("fold") == MAIN[0]) & F.col("coefs").isNotNull())).withColumns(columns)
 
 
 def train_preference_model(

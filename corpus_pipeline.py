@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.llm import decontamination, packing
-from pickwise.llm.language import has_letter
+from pickwise.llm.language import UNDETERMINED, fit_languages, has_letter, language
 from pickwise.llm.near_duplicates import without_near_duplicates
-from pickwise.llm.queries import rank_file
+from pickwise.llm.queries import piece_file, rank_file
 from pickwise.llm.toxicity import fit_toxicity, toxicity
 from pickwise.session import new_run_dir
 from pickwise.sources.tables import read_table
@@ -26,9 +26,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return docs.where(toxicity(F.col("text"), model) < 0.5) if len(model.feature) else docs
 
 
-def drop_undetermined(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents in no language: those without a text or without a letter."""
-    return docs.where(has_letter(F.col("text")))
+def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Identifies the language of every document and drops those in none, which have no text or no letter.
+
+    The models learn from the documents that have a ``lang``; the others get the
+    language found. If no document has one, there is nothing to learn, and only
+    the documents without a letter go.
+    """
+    model = fit_languages(docs, piece_file())
+    if not model.languages:
+        return docs.where(has_letter(F.col("text")))
+    found = docs.select(F.struct("*").alias("row"), language(F.col("text"), model, piece_file()).alias("found"))
+    kept = found.where(F.col("found.lang") != UNDETERMINED)
+    named = F.coalesce(F.col("row.lang"), F.col("found.lang"))
+    return kept.select(F.col("row").withField("lang", named).alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -49,7 +60,7 @@ def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 STAGES = [
     ("toxicity", drop_toxic),
-    ("language", drop_undetermined),
+    ("language", identify_language),
     ("near_duplicates", drop_near_duplicates),
     ("benchmark", cut_benchmark),
     ("packing", pack),

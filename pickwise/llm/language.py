@@ -95,8 +95,13 @@ def _by_length(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def split_text(text: str | None) -> list[str]:
-    """Lower-case words with a mark at their start; a longer one goes on as further words of ``LONGEST_WORD`` characters."""
-    words = [WORD_START + w for w in (text or "").lower().split()]
+    """Lower-case words with a mark at their start."""
+    return [WORD_START + w for w in (text or "").lower().split()]
+
+
+def sample_words(text: str | None) -> list[str]:
+    """The words of a text to learn from; of longer ones each part of ``LONGEST_WORD`` characters is an example of its own."""
+    words = split_text(text)
     if max(map(len, words), default=0) > LONGEST_WORD:
         words = [w[k : k + LONGEST_WORD] for w in words for k in range(0, len(w), LONGEST_WORD)]
     return words
@@ -120,11 +125,43 @@ class LanguageModel:
     probability: np.ndarray
 
     def word_scores(self, pieces: Pieces, words: np.ndarray) -> np.ndarray:
+        """log probability of each word in each language, summed over all its segmentations."""
         scores = np.empty((len(words), len(self.languages)))
-        for some, codes in _by_length(words):
-            scores[some] = np.log(_forward(pieces, codes, self.probability)[0][-1])
+        long = np.fromiter((len(w) > LONGEST_WORD for w in words), bool, len(words))
+        short = np.flatnonzero(~long)
+        for some, codes in _by_length(words[short]):
+            scores[short[some]] = np.log(_forward(pieces, codes, self.probability)[0][-1])
+        for k in np.flatnonzero(long):
+            scores[k] = self.long_word_score(pieces, words[k])
         return scores
 
+    def long_word_score(self, pieces: Pieces, word: str, block: int = 4096) -> np.ndarray:
+        """The same for a word of any length: one character after the other, scaled so that nothing becomes too small.
+
+        ``near`` are the sums of the last beginnings, as many as a piece can have characters.
+        """
+        longest, codes = pieces.longest, _code_points([word], len(word))[0]
+        near = np.zeros((longest, len(self.languages)))
+        near[-1] = 1
+        scale = np.zeros(len(self.languages))
+        for start in range(0, len(codes), block):
+            before = min(start, longest - 1)
+            own = codes[start - before : start + block]
+            through = np.zeros((len(own), longest, len(self.languages)))
+            through[:, -1] = self.probability[-1]
+            keys = np.zeros(len(own), np.uint64)
+            for size in range(1, min(longest, len(own)) + 1):  # keys of the runs of ``size`` characters that end at each place
+                keys[size - 1 :] = np.concatenate([np.zeros(1, np.uint64), keys])[size - 1 : -1] * _BASE + own[size - 1 :] + np.uint64(1)
+                ends, piece = pieces.find(keys[size - 1 :])
+                through[ends + size - 1, -size] = self.probability[piece]
+            for weights in through[before:]:
+                total = (near * weights).sum(axis=0)
+                near[:-1] = near[1:]
+                near[-1] = 1
+                near[:-1] /= total
+                scale += np.log(total)
+        return scale
+
     def predict(self, pieces: Pieces, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Language and its posterior probability under equal priors; undetermined with 0 for texts without letters."""
         languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
@@ -179,7 +216,7 @@ def fit_languages(docs: DataFrame, vocabulary: str, most_per_language: int = 100
         seen: dict[tuple[str, str], int] = {}
         for batch in batches:
             for text, language in zip(batch["text"], batch["label"]):
-                for word in split_text(text):
+                for word in sample_words(text):
                     seen[word, language] = seen.get((word, language), 0) + 1
         if not seen:
             return
@@ -205,7 +242,7 @@ def language(text: Column, model: LanguageModel, vocabulary: str) -> Column:
             languages, scores = model.predict(pieces, texts.tolist())
             yield pd.DataFrame({"lang": languages, "score": scores})
 
-    return predict(text)
+    return predict.asNondeterministic()(text)  # so that filters on the result don't predict again
 
 
 def has_letter(text: Column) -> Column:

@@ -35,6 +35,25 @@ def load_encoder(path: str):
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_IDS)
 
 
+class TextEncoder:
+    """Token ids of texts by a rank file. Its splitting rule gives up on very long white space.
+
+    Such texts go to the slower tokenizer in the .json file of the same name beside it, whose ids are the same.
+    """
+
+    def __init__(self, rank_file: str):
+        self.quick, self.whole_file, self.whole = load_encoder(rank_file), os.path.splitext(rank_file)[0] + ".json", None
+
+    def __call__(self, text: str) -> np.ndarray:
+        try:
+            return self.quick.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            from tokenizers import Tokenizer
+
+            self.whole = self.whole or Tokenizer.from_file(self.whole_file)
+            return np.array(self.whole.encode(text, add_special_tokens=False).ids)
+
+
 def token_pieces(docs: DataFrame, rank_file: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """One row per piece: doc_id, piece, start, length and the token ids as little-endian 32-bit numbers.
 
@@ -44,12 +63,12 @@ def token_pieces(docs: DataFrame, rank_file: str, capacity: int = 1024, end_id:
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = load_encoder(rank_file)
+        encode = TextEncoder(rank_file)
         for batch in batches:
             rows, held = [], 0
             for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
                 doc_id = None if pd.isna(doc_id) else int(doc_id)
-                ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(encode(text or ""), end_id).astype("<u4")
                 start, end = 0, len(ids) % capacity or capacity
                 for piece in range(-(-len(ids) // capacity)):
                     rows.append((doc_id, piece, start, end - start, ids[start:end].tobytes()))

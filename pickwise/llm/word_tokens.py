@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pickwise.llm.word_trie import Merges, WordTrie
 from pickwise.llm.words import text_chunks
 
-MOST_KEPT = 1 << 27
+MOST_KEPT = 1 << 26
 PLAIN = re.compile(rb"([A-Za-z]+)([.,;:!?]*)")
 
 
@@ -70,7 +70,7 @@ class WordEncoder:
         for piece, words in split.items():
             found = b"".join([packed(w) if isinstance(w, int) else ids[w] for w in words])
             self.known[piece] = found
-            self.kept += len(piece) + len(found) + 100
+            self.kept += len(piece) + len(found) + 200
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text; a null text is empty."""

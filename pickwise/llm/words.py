@@ -55,7 +55,7 @@ def hash_words(texts: Sequence[str | None], table: bytes = WORD_BYTES) -> tuple[
     """Hashes of all words in order, and where each text's words begin (one more entry than texts).
 
     ``table`` says what each byte becomes; words are what spaces then separate.
-    A word over ``WINDOW`` bytes counts as several words.
+    The parts of a word that fills whole windows are put together at its end.
     """
     encoded = [(t or "").encode("utf-8", "replace").translate(table) for t in texts]
     text_starts = np.cumsum([0] + [len(e) + 1 for e in encoded])
@@ -63,6 +63,7 @@ def hash_words(texts: Sequence[str | None], table: bytes = WORD_BYTES) -> tuple[
     del encoded
     ups, downs = _window_powers()
     hashes, starts, at = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
+    begun: tuple[int, int, int] | None = None  # hash, length and start of a word that goes on in the next window
     while at < len(joined):
         end = min(at + WINDOW, len(joined))
         cut = joined.rfind(b" ", at, end) + 1
@@ -74,8 +75,20 @@ def hash_words(texts: Sequence[str | None], table: bytes = WORD_BYTES) -> tuple[
         first, last = edges[::2], edges[1::2]
         sums = np.zeros(len(window) + 1, np.uint64)
         np.cumsum(window * ups[: len(window)], out=sums[1:])
-        hashes.append(mix((sums[last] - sums[first]) * downs[first]))
-        starts.append(first + at)
+        found, places = (sums[last] - sums[first]) * downs[first], first + at
+        if begun:
+            value, length, start = begun
+            if window[0] == 32:
+                found, places = np.append(np.uint64(value), found), np.append(start, places)
+            else:
+                found[0] = (value + pow(_BASE, length, 1 << 64) * int(found[0])) & _MASK
+                places[0] = start
+            begun = None
+        if cut <= at:
+            begun = int(found[0]), end - int(places[0]), int(places[0])
+            found, places = found[1:], places[1:]
+        hashes.append(mix(found))
+        starts.append(places)
         at = end
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), text_starts)
 

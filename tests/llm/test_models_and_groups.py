@@ -111,10 +111,50 @@ def test_texts_without_letters_have_no_language(spark):
 def test_pipeline_drops_texts_without_letters_when_no_language_is_given(spark):
     rows = [(1, "words", None), (2, None, None), (3, "", None), (4, "12 _ ½ ²!", None), (5, "ж", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    kept = corpus_pipeline.drop_undetermined(spark, docs, "")
+    kept = corpus_pipeline.identify_language(spark, docs, "")
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 5]
 
 
+def test_languages_sum_over_all_segmentations():
+    """Against an enumeration of every way to cut a word, and for words of any length against the usual pass."""
+    pieces = language.Pieces(["a", "b", "ab", "ba", "aba", language.WORD_START, language.WORD_START + "a"])
+    probability = np.random.default_rng(2).random((pieces.count + 1, 2)) / 3
+    model = language.LanguageModel(["x", "y"], probability)
+    names = {n: k for k, n in enumerate(["a", "b", "ab", "ba", "aba", language.WORD_START, language.WORD_START + "a"])}
+
+    def every(word):
+        if not word:
+            return np.ones(2)
+        ways = [probability[names[word[:k]]] * every(word[k:]) for k in range(1, len(word) + 1) if word[:k] in names]
+        return sum(ways) + (probability[-1] * every(word[1:]) if word[0] not in names else 0)
+
+    for word in ("abab", "aabbaba", "caba", "b"):
+        marked = language.WORD_START + word
+        expected = np.log(every(marked))
+        assert np.allclose(model.word_scores(pieces, np.array([marked], object))[0], expected)
+        for block in (3, 4096):
+            assert np.allclose(model.long_word_score(pieces, marked, block), expected)
+    long = language.WORD_START + "aba" * 40
+    assert np.allclose(model.word_scores(pieces, np.array([long], object))[0], np.log(every_prefix(long, names, probability)))
+    assert np.isfinite(model.long_word_score(pieces, "ab" * 50_000)).all()
+
+
+def every_prefix(word, names, probability):
+    sums = [np.ones(2)]
+    for end in range(1, len(word) + 1):
+        sums.append(sum(sums[k] * probability[names[word[k:end]]] for k in range(end) if word[k:end] in names))
+    return sums[-1]
+
+
+def test_pipeline_names_languages(spark):
+    rows = [(k, f"the cat number {k} sat", "en") for k in range(30)] + [(k + 100, f"die katze nummer {k} sass", "de") for k in range(30)]
+    rows += [(200, "the cat sat", None), (201, "die katze sass", None), (202, "12 34", "en"), (203, None, "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("found", F.lit(1))
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
+    assert len(kept) == 62 and kept[200] == "en" and kept[201] == "de"
+    assert corpus_pipeline.identify_language(spark, docs, "").columns == docs.columns
+
+
 def test_toxicity_of_documents(spark, tmp_path):
     """Labelled texts with one insult each; every fifth is held out."""
     rng = random.Random(8)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pickwise.llm import chat_format, decontamination, packing, queries, sharding, url_filter
+from pickwise.llm import chat_format, decontamination, packing, queries, sharding, url_filter, words
 from pickwise.llm.chat_template import Const, Output, TemplateError, compile_template, parse
 from pickwise.llm.words import hash_words, split_words
 
@@ -56,6 +56,25 @@ def test_conversations_are_read_back(spark, monkeypatch):
     assert chat_format.format_conversations(turns.limit(0)).count() == 0
 
 
+def test_words_longer_than_a_window_are_one_word(monkeypatch):
+    texts = ["ab " + "xyz" * 700 + " ab", "y" * 64, "y" * 63, " ", "y" * 128 + " y", "z" * 65]
+    whole, starts = hash_words(texts)
+    monkeypatch.setattr(words, "WINDOW", 64)
+    monkeypatch.setattr(words, "_powers", {})
+    again, same = hash_words(texts)
+    assert (whole == again).all() and (starts == same).all() and starts.tolist() == [0, 3, 4, 5, 5, 7, 8]
+
+
+def test_long_white_space_is_packed(spark):
+    """The quick splitting rule gives up on these texts."""
+    rows = [(1, "x" + " " * 2_000_000 + "y"), (2, "\n" * 1_000_000), (3, "plain")]
+    pieces = packing.token_pieces(spark.createDataFrame(rows, DOCS), queries.rank_file()).orderBy("doc_id", "piece").collect()
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for doc_id, text in rows:
+        ids = np.frombuffer(b"".join(r.ids for r in pieces if r.doc_id == doc_id), "<u4")
+        assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, 2]
+
+
 def test_word_hashes_follow_words():
     texts = ["The cat; the CAT", None, "", "é1 été", "x" * 3000]
     hashes, starts = hash_words(texts)

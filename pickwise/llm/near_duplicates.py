@@ -170,5 +170,5 @@ def without_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFram
     """
     groups = connected_components(near_duplicate_links(docs, threshold))
     rows = docs.select(F.struct("*").alias("row"), text_key().alias("node"))
-    kept = rows.join(groups.where("node != root"), "node", "left_anti")
-    return kept.groupBy("node").agg(F.min_by("row", F.struct("row.doc_id")).alias("row")).select("row.*")
+    first = rows.groupBy("node").agg(F.min_by("row", F.struct("row.doc_id")).alias("row"))  # copies are dropped before rows move
+    return first.join(groups.where("node != root"), "node", "left_anti").select("row.*")

@@ -175,3 +175,14 @@ def test_toxicity_keeps_the_share_of_toxic_documents(spark):
     labels = docs.select("doc_id", (F.col("doc_id") % 8 == 0).cast("int").alias("toxic"))
     for most in (400, 6400):
         assert 0.05 < toxicity.fit_toxicity(docs, labels, most).score(["the same words"])[0] < 0.25
+
+
+def test_whole_pipeline(spark, sf0001):
+    """Every document that packing gets is whole there: its pieces follow each other, and sequences have no gaps."""
+    packed = corpus_pipeline.run(spark, sf0001).toPandas()
+    documents = read_table(spark, sf0001, "documents").count()
+    assert 0.5 * documents < packed["doc_id"].nunique() <= documents
+    for _, own in packed.sort_values("piece").groupby("doc_id"):
+        assert own["start"].tolist() == [0, *own["length"].cumsum()[:-1]]
+    for _, own in packed.sort_values("offset").groupby("sequence_id"):
+        assert own["offset"].tolist() == [0, *own["length"].cumsum()[:-1]] and own["length"].sum() <= 1024

@@ -24,13 +24,13 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = 1_000_000) -> DataFrame:
-    """Joins ``small`` to ``big``, broadcasting ``small`` only after counting it.
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_bytes: int = 1 << 26) -> DataFrame:
+    """Joins ``small`` to ``big``, broadcasting ``small`` only after measuring it.
 
-    Under ``max_rows`` rows the small side is broadcast and ``big`` never moves.
-    Above it both sides are shuffled in a sort-merge join (which adaptive
-    execution splits when a key is skewed). Either way the large side is never
-    chosen for a broadcast on the strength of an underestimated plan statistic.
+    Its size as JSON text, which is more than the rows take, must be at most
+    ``max_bytes``; then ``big`` never moves. Above it both sides are shuffled in a
+    sort-merge join (which adaptive execution splits when a key is skewed). Either
+    way no side is broadcast on the strength of an underestimated plan statistic.
     """
-    side = F.broadcast(small) if small.count() <= max_rows else small.hint("merge")
-    return big.join(side, on, how)
+    size = small.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return big.join(F.broadcast(small) if size <= max_bytes else small.hint("merge"), on, how)

@@ -398,11 +398,10 @@ def latest_per(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
 
 
 def latest_standings(standings_feed: DataFrame) -> DataFrame:
-    """Team records of the latest standings document of each season year."""
+    """Team records of the latest standings document of each season year. Only these documents are parsed."""
     docs = standings_feed.select("feed_id", "season_year", "fetched_at")
-    latest_doc = latest_per(docs, ["season_year"], ["fetched_at", "feed_id"])
-    teams = standings_flatten(standings_feed).drop("season_year", "fetched_at")
-    return teams.join(latest_doc.select("feed_id", "season_year"), "feed_id")
+    latest = latest_per(docs, ["season_year"], ["fetched_at", "feed_id"]).select("feed_id")
+    return standings_flatten(standings_feed.join(latest, "feed_id", "left_semi")).drop("fetched_at")
 
 
 def draft_flatten(draft_feed: DataFrame) -> DataFrame:

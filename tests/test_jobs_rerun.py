@@ -32,5 +32,5 @@ def test_join_small_strategies(spark):
     small = spark.range(0, 50).withColumnRenamed("id", "k")
     broadcast_plan = join_small(big, small, "k")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in broadcast_plan
-    merge_plan = join_small(big, small, "k", max_rows=10)._jdf.queryExecution().executedPlan().toString()
+    merge_plan = join_small(big, small, "k", max_bytes=10)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in merge_plan and "BroadcastHashJoin" not in merge_plan

@@ -1,6 +1,7 @@
 """The fantasy score formula and its rounding."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,28 +10,19 @@ from pickwise import constants as K
 from pickwise.functions.columns import fantasy_score, round_half_up
 from pickwise.sources import feeds
 
-# (pts, fg3m, fgm, fga, ftm, fta, reb, ast, stl, blk, tov) -> score
-EXAMPLES = [
-    ((3, 1, 1, 1, 0, 0, 0, 0, 0, 0, 0), 5),
-    ((2, 0, 1, 1, 0, 0, 0, 0, 0, 0, 0), 3),
-    ((1, 0, 0, 0, 1, 1, 0, 0, 0, 0, 0), 1),
-    ((0, 0, 0, 0, 0, 0, 0, 0, 1, 0, 0), 4),
-    ((0, 0, 0, 0, 0, 0, 0, 0, 0, 0, 1), -2),
-    ((30, 2, 8, 10, 2, 2, 8, 6, 2, 1, 3), 64),
-    ((0, 0, 0, 0, 0, 0, 0, 0, 0, 0, 0), 0),
-    ((2, 0, 1, 1, 0, 0, 0, 0, 0, 0, 5), -7),
-    ((0, 0, 0, 0, 0, 0, 0, 0, 0, 1, 0), 4),
-    ((0, 0, 0, 0, 0, 0, 0, 1, 0, 0, 0), 2),
-    ((0, 0, 0, 0, 0, 0, 1, 0, 0, 0, 0), 1),
-]
-
-
-def test_score_examples(spark):
-    cols = K.SCORED_STATS
-    rows = [tuple(float(v) for v in stats) + (float(score),) for stats, score in EXAMPLES]
-    df = spark.createDataFrame(rows, [*cols, "expected"])
-    out = df.select(fantasy_score({c: F.col(c) for c in cols}).alias("score"), "expected").collect()
-    assert [r.score for r in out] == [r.expected for r in out]
+def test_score_is_the_weighted_sum_of_the_line(spark):
+    """Each stat alone, and made-up lines with fractions, against a sum worked out apart."""
+    rng = random.Random(11)
+    names = K.SCORED_STATS
+    lines = [[7.0 if n == only else 0.0 for n in names] for only in names]
+    lines += [[rng.randrange(0, 200) / 4 for _ in names] for _ in range(50)]
+    worth = {"steals and blocks": 4, "assists and field goals": 2, "turnovers": -2, "attempts": -1, "others": 1}
+    kind = {"stl": "steals and blocks", "blk": "steals and blocks", "ast": "assists and field goals", "fgm": "assists and field goals"}
+    kind |= {"tov": "turnovers", "fga": "attempts", "fta": "attempts"}
+    expected = [sum(v * worth[kind.get(n, "others")] for n, v in zip(names, line)) for line in lines]
+    df = spark.createDataFrame([(*line, e) for line, e in zip(lines, expected)], [*names, "expected"])
+    out = df.select(fantasy_score({n: F.col(n) for n in names}).alias("score"), "expected").collect()
+    assert len(out) == 61 and all(r.score == r.expected for r in out) and min(expected) < 0 < max(expected)
 
 
 def test_weights_are_the_published_ones():
@@ -71,9 +63,9 @@ def test_score_uses_unrounded_rates(spark):
     assert (r.gp, r.stl, r.score, r.total) == (3, 0.33, 1.33, 4.0)
 
 
-def test_full_line_is_not_validated(spark):
-    stats = {"0": 30.0, "17": 2.0, "13": 8.0, "14": 10.0, "15": 2.0, "16": 2.0, "6": 8.0, "3": 6.0, "2": 2.0,
-             "1": 1.0, "9": 3.0, "42": 1.0}
+def test_a_line_that_cannot_be_is_scored_all_the_same(spark):
+    """More threes than field goals, and more made than attempted: 41 + 9 + 6 - 2 + 7 - 1 + 5 + 8 + 12 - 12."""
+    stats = {"0": 41.0, "17": 9.0, "13": 3.0, "14": 2.0, "15": 7.0, "16": 1.0, "6": 5.0, "3": 4.0, "1": 3.0, "9": 6.0, "42": 1.0}
     body = roster_doc([{"id": 12, "fullName": "Made Up", "stats": full_season(stats)}])
     rows = feeds.roster_entries(feeds.roster_documents(feed_frame(spark, [body])))
-    assert feeds.weighted_score(feeds.per_game_rates(rows, keep_totals=True)).first().score == 64.0
+    assert feeds.weighted_score(feeds.per_game_rates(rows, keep_totals=True)).first().score == 73.0

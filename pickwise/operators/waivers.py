@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickwise import constants as K
+from pickwise.functions.frames import attach_row
 from pickwise.operators.ranking import blend
 from pickwise.sources.feeds import is_json_object
 
@@ -38,7 +39,7 @@ def free_players(rosters: DataFrame, listed: DataFrame, pool: int = K.RANK_POOL)
     head = F.slice("pool", F.lit(1), F.size("taken") + pool)
     free = F.slice(F.filter(head, lambda p: ~F.array_contains(F.col("taken"), p["player_id"])), 1, pool)
     numbered = F.transform(free, lambda p, i: p.withField("stat_rank", (i + 1).cast("int")))
-    return rosters.join(F.broadcast(listed)).select("league_id", "season", numbered.alias("pool"))
+    return attach_row(rosters, listed).select("league_id", "season", numbered.alias("pool"))
 
 
 def waiver_board(draft_history: DataFrame, free: DataFrame, models: DataFrame, cut: int = K.RANK_CUT) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import functions as F
 
-from pickwise.plans import feed_jobs, ranking_jobs, store_jobs
+from pickwise.plans import feed_jobs, model_jobs, ranking_jobs, store_jobs
 from pickwise.sources.tables import read_table
 from pickwise.streaming import milestones
+from pickwise.streaming.log_store import ChoiceLog
 
 ABSENT = "2030-31"
 
@@ -32,7 +33,10 @@ def test_milestones_retrain_on_a_path_with_a_scheme(spark, sf0001, tmp_path):
     expected = milestones.milestones_batch(spark, sf0001)
     assert found.select("user_id", "milestone").exceptAll(expected.select("user_id", "milestone")).count() == 0
     assert found.count() == expected.count() > 0
-    registry = spark.read.parquet(f"{out}/model_registry")
-    assert registry.count() == registry.select("model_id").distinct().count() > 0
-    milestones.retrain_users(spark, sf0001, found, out)
-    assert spark.read.parquet(f"{out}/model_registry").count() == registry.count()
+    models = lambda: sorted((r.model_id, r.user_id, r.milestone, r.swipe_count) for r in spark.read.parquet(f"{out}/model_registry").collect())
+    registered = models()
+    assert len({m[0] for m in registered}) == len(registered) > 0 and all(swipes <= milestone for *_, milestone, swipes in registered)
+    # The same batch once more, as after a crash.
+    history = ChoiceLog(spark, f"{out}/log").upto(0)
+    model_jobs.train_as_of(spark, sf0001, history, found.withColumnRenamed("milestone", "upto"), out, 0, assess=False)
+    assert models() == registered

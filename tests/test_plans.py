@@ -11,7 +11,7 @@ EAGER = {
     "train_preference_model", "preference_fit", "cross_validate", "learning_curve", "ingest_seasons",
     "load_drafts", "keyed_upsert", "season_export", "user_rankings", "ranking_report", "standardize",
     "stratified_split", "score_regression", "feature_importance", "predicted_vs_actual", "stat_model_report",
-    "prepare", "retrain_users",
+    "train_as_of",
 }
 
 

@@ -3,8 +3,8 @@
 Regressions use MLlib's ``LinearRegression``: its normal-equation solver
 aggregates the 12 x 12 Gram matrix on the executors (a combinable sum, so
 skew cannot hurt) and only that matrix reaches the driver. Correlations are
-one aggregate of co-moments. Box statistics use exact percentiles per
-position of one season; the approximate quartiles use mergeable sketches.
+one aggregate of co-moments. Box statistics read exact quartiles off numbered
+scores; the approximate quartiles use mergeable sketches.
 """
 
 from __future__ import annotations
@@ -12,18 +12,20 @@ from __future__ import annotations
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pickwise import constants as K
 from pickwise.functions.frames import attach_row
+from pickwise.operators.ranks import group_row_number
 
 REGRESSION_FEATURES = ["pts", "fg3m", "fgm", "fga", "ftm", "fta", "reb", "ast", "stl", "blk", "tov"]
 CORRELATION_VARIABLES = REGRESSION_FEATURES + ["fantasy_ppg"]
 
 
-def _fit(rows: DataFrame):
+def fit_scores(rows: DataFrame):
+    """The feature assembler and the least-squares fit of ``fantasy_ppg`` on the eleven stats."""
     assembler = VectorAssembler(inputCols=REGRESSION_FEATURES, outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="fantasy_ppg", regParam=0.0, fitIntercept=True)
     data = assembler.transform(rows.select("player_id", "season", "position", *REGRESSION_FEATURES, "fantasy_ppg"))
@@ -52,7 +54,7 @@ def score_regression(spark: SparkSession, rows: DataFrame) -> tuple[DataFrame, o
     n_train = train.count()
     if n_train == 0:
         return spark.createDataFrame([], schema), None
-    assembler, model = _fit(train)
+    assembler, model = fit_scores(train)
     n_test = test.count()
     rmse = None
     if n_test:
@@ -71,7 +73,7 @@ def feature_importance(spark: SparkSession, rows: DataFrame) -> DataFrame:
     schema = "feature string, coef double, rank int"
     if rows.isEmpty():
         return spark.createDataFrame([], schema)
-    _, model = _fit(rows)
+    _, model = fit_scores(rows)
     coefs = [float(c) for c in model.coefficients]
     order = sorted(range(len(coefs)), key=lambda i: (-abs(coefs[i]), i))
     rank = {i: r + 1 for r, i in enumerate(order)}
@@ -121,20 +123,30 @@ def correlation_matrix(rows: DataFrame) -> DataFrame:
     return stats.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
+def _score_at(index: Column) -> Column:
+    """The score ``s`` at a fractional 0-based index, between the two scores whose ``place`` is next to it."""
+    below, above = F.floor(index), F.ceil(index)
+    low = F.max(F.when(F.col("place") == below + 1, F.col("s")))
+    high = F.max(F.when(F.col("place") == above + 1, F.col("s")))
+    return F.when(low == high, low).otherwise((above - index) * low + (index - below) * high)
+
+
 def position_box_stats(view: DataFrame) -> DataFrame:
-    """Quartiles (linear interpolation), 1.5 IQR whiskers and outliers per position, current season."""
+    """Quartiles (linear interpolation), 1.5 IQR whiskers and outliers per position, current season.
+
+    Scores are numbered in a sort over many tasks, so no task holds all scores of a position.
+    """
     rows = view.where(
         (F.col("season") == K.CURRENT_SEASON)
         & (F.col("gp") >= K.RANK_MIN_GAMES)
         & F.col("fantasy_ppg").isNotNull()
         & F.col("position").isin(*K.BOX_POSITIONS)
-    ).select("position", F.col("fantasy_ppg").alias("s"))
-    q = rows.groupBy("position").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile("s", [0.25, 0.5, 0.75]).alias("_q")
-    )
-    q = q.select(
-        "position", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")
-    ).withColumn("iqr", F.col("q3") - F.col("q1"))
+    ).select("position", "player_id", F.col("fantasy_ppg").alias("s"))
+    placed = group_row_number(rows, ["position"], ["s", "player_id"], "place")
+    sizes = placed.groupBy("position").agg(F.count(F.lit(1)).alias("n"))
+    quartiles = [_score_at((F.col("n") - 1) * p).alias(q) for p, q in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))]
+    q = placed.join(F.broadcast(sizes), "position").groupBy("position", "n").agg(*quartiles)
+    q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     j = rows.join(F.broadcast(q), "position")
     low_fence = F.col("q1") - 1.5 * F.col("iqr")
     high_fence = F.col("q3") + 1.5 * F.col("iqr")

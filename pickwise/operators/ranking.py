@@ -122,8 +122,8 @@ def blended_ranking(pools: DataFrame, models: DataFrame, users: DataFrame, cut:
     return blend(j, ["user_id", "season"], cut)
 
 
-def blend(rows: DataFrame, keys: list[str], cut: int) -> DataFrame:
-    """The blended ranking of each row's own ``pool``, with the model (if any) in the same row."""
+def blended_pools(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys``, ``confidence`` and ``ranked``: each row's own ``pool`` in blended order, with the model (if any) in the same row."""
     j = with_expected_wins(rows)
     j = j.select(
         *keys, "pool", F.when(F.col("weights").isNotNull(), F.col("t")).alias("t"),
@@ -156,7 +156,12 @@ def blend(rows: DataFrame, keys: list[str], cut: int) -> DataFrame:
         .otherwise(F.lit(0)),
     )
     final = F.when(F.col("t").isNotNull(), ordered).otherwise(scored)
-    rows = j.select(*keys, "confidence", F.posexplode(F.slice(final, 1, cut)).alias("_i", "r"))
+    return j.select(*keys, "confidence", final.alias("ranked"))
+
+
+def blend(rows: DataFrame, keys: list[str], cut: int) -> DataFrame:
+    """The blended ranking of each row's own ``pool`` up to rank ``cut``, one row per player."""
+    rows = blended_pools(rows, keys).select(*keys, "confidence", F.posexplode(F.slice("ranked", 1, cut)).alias("_i", "r"))
     out = rows.select(
         *keys,
         (F.col("_i") + 1).cast("int").alias("final_rank"),

@@ -13,22 +13,39 @@ from pyspark.sql import functions as F
 from pickwise import constants as K
 from pickwise.functions.frames import attach_row
 from pickwise.operators.ranking import blend
-from pickwise.sources.feeds import is_json_object
+from pickwise.sources.feeds import is_json_object, latest_per
 
-PLAYER_IDS = "struct<teams: array<struct<roster: struct<entries: array<struct<playerPoolEntry: struct<player: struct<id: long>>>>>>>>"
+PLAYER_IDS = "struct<teams: array<struct<id: long, roster: struct<entries: array<struct<playerPoolEntry: struct<player: struct<id: long>>>>>>>>"
 
 
-def latest_rosters(roster_feed: DataFrame, season: str) -> DataFrame:
-    """(league_id, taken): the player ids on all teams in each league's newest usable document of the season.
+def listed_players(roster_feed: DataFrame, season: str) -> DataFrame:
+    """(league_id, fetched_at, feed_id, teams) of the season's usable documents; ``teams`` has each team's id and player ids.
 
     A document is usable if it is a JSON object that lists a player id other than 0.
     """
     docs = roster_feed.where((F.col("season_year") == int(season[:4]) + 1) & is_json_object("body"))
-    teams = F.from_json("body", PLAYER_IDS)["teams"]
-    ids = F.flatten(F.transform(teams, lambda t: F.coalesce(t["roster"]["entries"]["playerPoolEntry"]["player"]["id"], F.array())))
-    taken = F.array_distinct(F.filter(ids, lambda i: i.isNotNull() & (i != 0)))
-    listed = docs.select("league_id", "fetched_at", "feed_id", taken.alias("taken")).where(F.size("taken") > 0)
-    return listed.groupBy("league_id").agg(F.max_by("taken", F.struct("fetched_at", "feed_id")).alias("taken"))
+    listed = F.transform(
+        F.from_json("body", PLAYER_IDS)["teams"],
+        lambda t: F.struct(
+            t["id"].cast("int").alias("team_id"),
+            F.filter(
+                F.coalesce(t["roster"]["entries"]["playerPoolEntry"]["player"]["id"], F.array()), lambda i: i.isNotNull() & (i != 0)
+            ).alias("player_ids"),
+        ),
+    )
+    found = docs.select("league_id", "fetched_at", "feed_id", listed.alias("teams"))
+    return found.where(F.exists("teams", lambda t: F.size(t["player_ids"]) > 0))
+
+
+def latest_teams(roster_feed: DataFrame, season: str) -> DataFrame:
+    """(league_id, feed_id, teams) of each league's newest usable document of the season."""
+    return latest_per(listed_players(roster_feed, season), ["league_id"], ["fetched_at", "feed_id"]).drop("fetched_at")
+
+
+def latest_rosters(roster_feed: DataFrame, season: str) -> DataFrame:
+    """(league_id, taken): the player ids on all teams in each league's newest usable document of the season."""
+    taken = F.array_distinct(F.flatten("teams.player_ids"))
+    return latest_teams(roster_feed, season).select("league_id", taken.alias("taken"))
 
 
 def free_players(rosters: DataFrame, listed: DataFrame, pool: int = K.RANK_POOL) -> DataFrame:

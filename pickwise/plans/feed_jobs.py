@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickwise.operators import drafts, ingest, store
+from pickwise.operators import drafts, form, ingest, store
 from pickwise.plans.common import output_dir, sub, tables, write_and_read, write_table
 from pickwise.sources import feeds
+from pickwise.sources.snapshots import read_snapshot, write_snapshot
+from pickwise.sources.tables import table_path
 
 
 def roster_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,6 +43,11 @@ def weighted_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("feed_id", "player_id", "season", "gp", "score", "total")
 
 
+def player_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player and season the score per game between one landed roster document and the next."""
+    return form.player_form(form.observations(tables(spark, tables_dir).roster_feed))
+
+
 def standings_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One team record per standings document and team."""
     return feeds.standings_flatten(tables(spark, tables_dir).standings_feed).drop("fetched_at")
@@ -79,17 +86,22 @@ def latest_season_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drafts.latest_season_run(tables(spark, tables_dir).roster_feed)
 
 
-def keyed_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def keyed_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None, stored: str | None = None) -> DataFrame:
     """Fantasy scores after merging the latest landed score of each player-season.
 
-    The merged table is written as a new snapshot in a fresh folder, never
-    over the table being read.
+    The seasons with landed scores are read, merged and written as a new
+    snapshot in a fresh folder, which points to ``stored`` for all others.
+    ``stored`` is the path of the score table or of an earlier snapshot of it.
     """
     t = tables(spark, tables_dir)
-    incoming = ingest.incoming_scores(ingest.scored_rows(t.roster_feed))
-    merged = ingest.merge_scores(t.fantasy_scores, incoming)
+    stored = stored or table_path(t.folder, "fantasy_scores")
+    incoming = ingest.incoming_scores(ingest.scored_rows(t.roster_feed)).cache()
+    seasons = [r.season for r in incoming.select("season").distinct().collect()]
+    merged = ingest.merge_scores(read_snapshot(spark, stored, seasons), incoming)
     path = sub(output_dir(spark, "keyed_upsert", out_dir), "fantasy_scores")
-    return write_and_read(spark, merged, path, ["season"])
+    write_snapshot(spark, merged, seasons, stored, path)
+    incoming.unpersist()
+    return read_snapshot(spark, path).select(*store.SCORE_COLUMNS)
 
 
 def player_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from pickwise import constants as K
 from pickwise.operators import models as mo
 from pickwise.operators import ranking as rk
-from pickwise.operators import reports, store, waivers
+from pickwise.operators import crowd, reports, scouting, store, waivers
+from pickwise.operators.choices import logged_choices
 from pickwise.plans.common import output_dir, sub, tables, view, write_and_read
+from pickwise.sources.feeds import latest_per
 
 # Name queries used when a job is run without its own list.
 DEFAULT_NAME_QUERIES = ["tel", "Shu Rily", "vt", "quinmar", "  ", "dorgo"]
@@ -80,11 +82,16 @@ def named_player_rankings(
     )
 
 
+def _listed_players(t, season: str) -> DataFrame:
+    """One row: a season and all its players with enough games, by rank."""
+    v = view(t).where(F.col("season") == season)
+    return rk.pool_arrays(store.stat_rank(v, pool=None).withColumnRenamed("fantasy_ppg", "score"), v)
+
+
 def waiver_board(spark: SparkSession, tables_dir: str, season: str = K.CURRENT_SEASON) -> DataFrame:
     """Per user and league the best 40 players that no team has, by score and the user's taste."""
     t = tables(spark, tables_dir)
-    v = view(t).where(F.col("season") == season)
-    listed = rk.pool_arrays(store.stat_rank(v, pool=None).withColumnRenamed("fantasy_ppg", "score"), v)
+    listed = _listed_players(t, season)
     free = waivers.free_players(waivers.latest_rosters(t.roster_feed, season), listed)
     board = waivers.waiver_board(t.draft_history, free, _models_with_confidence(t, season))
     return board.join(t.players.select("player_id", "position"), "player_id").select(
@@ -92,6 +99,28 @@ def waiver_board(spark: SparkSession, tables_dir: str, season: str = K.CURRENT_S
     )
 
 
+def trade_finder(spark: SparkSession, tables_dir: str, season: str = K.CURRENT_SEASON) -> DataFrame:
+    """Per user and league the one-for-one trades that lift the user's own ranking and cost the other team no score."""
+    t = tables(spark, tables_dir)
+    drafts = t.draft_feed.where(F.col("season_year") == int(season[:4]) + 1)
+    own = latest_per(drafts.select("league_id", "fetched_at", "feed_id", "my_team_id"), ["league_id"], ["fetched_at", "feed_id"])
+    pools = scouting.league_pools(waivers.latest_teams(t.roster_feed, season), _listed_players(t, season))
+    users = t.draft_history.select("user_id", "league_id").distinct()
+    return scouting.trade_finder(users, pools, own.select("league_id", "my_team_id"), _models_with_confidence(t, season))
+
+
+def opponent_scouting(spark: SparkSession, tables_dir: str, season: str = K.CURRENT_SEASON) -> DataFrame:
+    """The points each fantasy team makes in each part of the score, against the other teams of its league."""
+    return scouting.opponent_scouting(tables(spark, tables_dir).roster_feed, season)
+
+
+def crowd_ranking(spark: SparkSession, tables_dir: str, season: str = K.CURRENT_SEASON) -> DataFrame:
+    """Players by how all users together choose between them, beside their rank by score."""
+    t = tables(spark, tables_dir)
+    players = view(t).where(F.col("season") == season).select("player_id", "name", F.col("fantasy_ppg").alias("score"))
+    return crowd.crowd_ranking(logged_choices(t.choices), players.dropDuplicates(["player_id"]))
+
+
 def rank_movement(spark: SparkSession, tables_dir: str, season: str = K.CURRENT_SEASON) -> DataFrame:
     """How far each ranked player moved between stat rank and blended rank."""
     r = _ranking(spark, tables_dir, season, None)

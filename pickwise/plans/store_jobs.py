@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from pickwise import constants as K
 from pickwise.functions.frames import union_all
-from pickwise.operators import analysis, reports, store
+from pickwise.operators import analysis, forecast, reports, store
 from pickwise.operators.choices import logged_choices
 from pickwise.operators.ingest import season_years_of_feeds
-from pickwise.plans.common import output_dir, sub, tables, view, write_and_read
+from pickwise.plans.common import output_dir, sub, tables, view, write_and_read, write_table
 from pickwise.session import work_area
 
 
@@ -131,6 +131,19 @@ def predicted_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.predicted_vs_actual(rows, fitted)
 
 
+def season_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every current player's forecast score for the coming season.
+
+    Also writes the table ``forecast_error``: how far such a forecast, made a
+    year earlier, would have been off on the current season.
+    """
+    work_area(spark)
+    rows = store.regression_rows(view(tables(spark, tables_dir)))
+    pairs = forecast.season_pairs(rows).checkpoint()
+    write_table(forecast.forecast_error(pairs), sub(output_dir(spark, "season_forecast", out_dir), "forecast_error"))
+    return forecast.season_forecast(rows, pairs)
+
+
 def _measures(df: DataFrame, section: str, item: Column, other: Column, names: list[str]) -> DataFrame:
     """One row for each named number column: (section, item, other, measure, value)."""
     entries = [F.struct(F.lit(n).alias("measure"), F.col(n).cast("double").alias("value")) for n in names]

@@ -200,25 +200,28 @@ def roster_documents(roster_feed: DataFrame) -> DataFrame:
     all_entries = F.flatten(
         F.transform(
             F.coalesce(F.col("doc.teams"), F.array()),
-            lambda t: F.coalesce(t["roster"]["entries"], F.array()),
+            lambda t: F.transform(
+                F.coalesce(t["roster"]["entries"], F.array()),
+                lambda e: F.struct(t["id"].alias("team_id"), e["playerPoolEntry"]["player"].alias("player")),
+            ),
         )
     )
-    players = F.transform(all_entries, lambda e: e["playerPoolEntry"]["player"])
-    listed = F.filter(players, lambda p: p.isNotNull() & p["id"].isNotNull() & (p["id"] != 0))
+    listed = F.filter(all_entries, lambda e: e["player"]["id"].isNotNull() & (e["player"]["id"] != 0))
     docs = docs.select("feed_id", "league_id", "season_year", "fetched_at", listed.alias("listed"))
-    ids = F.transform(F.col("listed"), lambda p: p["id"])
+    ids = F.transform(F.col("listed"), lambda p: p["player"]["id"])
     entries = F.transform(
         F.col("listed"),
         lambda p, i: F.struct(
+            p["team_id"].alias("team_id"),
             (i + 1).cast("int").alias("listed_order"),
-            p["id"].alias("player_id"),
-            p["fullName"].alias("full_name"),
-            p["defaultPositionId"].alias("position_id"),
-            p["injuryStatus"].alias("injury_raw"),
-            p["proTeamId"].alias("pro_team_raw"),
-            _full_season_stats(p["stats"]).alias("season_stats"),
-            (F.array_position(ids, p["id"]) == i + 1).alias("is_first"),
-            F.size(F.filter(ids, lambda x: x == p["id"])).cast("int").alias("occurrences"),
+            p["player"]["id"].alias("player_id"),
+            p["player"]["fullName"].alias("full_name"),
+            p["player"]["defaultPositionId"].alias("position_id"),
+            p["player"]["injuryStatus"].alias("injury_raw"),
+            p["player"]["proTeamId"].alias("pro_team_raw"),
+            _full_season_stats(p["player"]["stats"]).alias("season_stats"),
+            (F.array_position(ids, p["player"]["id"]) == i + 1).alias("is_first"),
+            F.size(F.filter(ids, lambda x: x == p["player"]["id"])).cast("int").alias("occurrences"),
         ),
     )
     docs = docs.select("feed_id", "league_id", "season_year", "fetched_at", entries.alias("entries"))
@@ -262,6 +265,7 @@ def roster_entries(roster_docs: DataFrame) -> DataFrame:
         F.when(injury.isNull() | (injury == ""), F.lit("ACTIVE")).otherwise(injury).alias("injury_status"),
         F.coalesce(F.col("e.pro_team_raw"), F.lit(0)).cast("int").alias("pro_team_id"),
         (F.col("pos") + 1).cast("int").alias("doc_order"),
+        F.col("e.team_id").cast("int").alias("team_id"),
         F.col("e.season_stats").alias("season_stats"),
     )
 
@@ -281,11 +285,12 @@ def stat_split_select(roster_rows: DataFrame) -> DataFrame:
     )
 
 
-def per_game_rates(roster_rows: DataFrame, keep_totals: bool = False) -> DataFrame:
+def per_game_rates(roster_rows: DataFrame, keep_totals: bool = False, also: tuple[str, ...] = ()) -> DataFrame:
     """Season totals -> per-game rates (2 dp), minutes (1 dp); drops rows without games.
 
     With ``keep_totals`` the unrounded per-game values are kept as ``raw_<stat>``
-    for scoring, which must not use the rounded rates.
+    for scoring, which must not use the rounded rates. ``also`` names further
+    columns of the rows to keep.
     """
     from pickwise.functions.columns import round_half_up
 
@@ -298,7 +303,7 @@ def per_game_rates(roster_rows: DataFrame, keep_totals: bool = False) -> DataFra
     base = roster_rows.withColumn("gp", gp).where(F.col("gp") != 0)
     cols = [
         "feed_id", "league_id", "season_year", "fetched_at", "player_id", "name", "position",
-        "injury_status", "pro_team_id", "doc_order",
+        "injury_status", "pro_team_id", "doc_order", *also,
         season_label(F.col("season_year")).alias("season"),
         "gp",
         round_half_up(total(K.MINUTES_STAT_ID), 1).alias("min"),

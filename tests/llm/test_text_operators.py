@@ -195,6 +195,18 @@ def test_passages_match_a_plain_search():
         assert [x[:3] for x in found] == list(plain_search(texts, items, 4))
 
 
+def test_passages_are_found_block_by_block(monkeypatch):
+    """Few windows at a time, with items that share windows, repeat or have no words."""
+    monkeypatch.setattr(decontamination, "BLOCK", 3)
+    items = [(9, "a b c d e f g"), (4, "c d e f"), (4, "c d e f"), (7, None), (8, ""), (5, "g a"), (6, "a b c d e f g")]
+    texts = ["x a b c d e f g a", "c d e", None, "c d e f", "g a g a"]
+    found = [x[:3] for x in decontamination.Phrases.of(items, 4).find(texts)]
+    assert found == list(plain_search(texts, items, 4)) and found[0] == (9, 8, [4, 5, 6, 9])
+    assert list(decontamination.Phrases.of([(1, None)], 4).find(["a b"])) == [(2, 0, [], [])]
+    assert list(decontamination.Phrases.of([], 4).find(["a b"])) == [(2, 0, [], [])]
+    assert list(decontamination.Phrases.of([(None, "a b")], 4).find(["a b c"])) == [(3, 2, [], [{"start": 0, "end": 3}])]
+
+
 def test_cutting_removes_passages_only(spark):
     passage = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda"
     bench = spark.createDataFrame([(1, passage), (2, None)], "item_id long, text string")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from pickwise import constants as K
 from pickwise.functions.columns import player_features
-from pickwise.functions.frames import attach_row, join_small
-from pickwise.operators.ranking import _std, feature_map
+from pickwise.functions.frames import attach_row
+from pickwise.operators.ranking import _std, feature_map, offset
 from pickwise.operators.store import ranked
 
 PAIR_COLUMNS = ["user_id", "player_a_id", "player_b_id", "rank_a", "rank_b"]
@@ -43,20 +43,24 @@ def _pair_array(pairs: DataFrame) -> DataFrame:
 
 
 def _open_places(users: DataFrame, pool: DataFrame, seen: DataFrame) -> DataFrame:
-    """Each user with the row of ``pool`` and ``left``: the places in its array of pairs that the user has not compared yet, in order.
+    """Each row of ``users`` with the row of ``pool`` and ``left``: the places in its array of pairs that the user has not compared yet, in order.
 
     Only the places of a user's seen pairs in the pool's array are gathered
     (at most one for each pool pair), so no candidate rows are made or moved.
+    Users are dealt to a fixed number of tasks: their few bytes may become
+    thousands of rows each.
     """
+    n = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     places = pool.select(F.posexplode("pairs").alias("place", "p")).select(
         "place",
         F.least("p.player_a_id", "p.player_b_id").alias("id_low"),
         F.greatest("p.player_a_id", "p.player_b_id").alias("id_high"),
     )
     known = seen.join(F.broadcast(places), ["id_low", "id_high"]).groupBy("user_id").agg(F.collect_set("place").alias("known"))
-    rows = attach_row(users.join(known, "user_id", "left"), pool.withColumn("every", F.transform("pairs", lambda p, place: place)))
+    dealt = users.join(known, "user_id", "left").repartition(n, F.xxhash64("user_id"))
+    rows = attach_row(dealt, pool.withColumn("every", F.transform("pairs", lambda p, place: place)))
     left = F.array_except("every", F.coalesce("known", F.array().cast("array<int>")))
-    return rows.select("user_id", *pool.columns, left.alias("left"))
+    return rows.select(*users.columns, *pool.columns, left.alias("left"))
 
 
 def open_pairs(users: DataFrame, pairs: DataFrame, seen: DataFrame) -> DataFrame:
@@ -99,32 +103,31 @@ def next_matchup(users: DataFrame, pool: DataFrame, seen: DataFrame, seed: int =
     return picked.select("user_id", "p.player_a_id", "p.player_b_id")
 
 
-def predict_pairs(candidates: DataFrame, features: DataFrame, models: DataFrame) -> DataFrame:
-    """The user's latest model applied to each candidate pair: P(A preferred) and the pick."""
-    fmap = feature_map()
-    fa = features.select(F.col("player_id").alias("player_a_id"), fmap.alias("_fa"))
-    fb = features.select(F.col("player_id").alias("player_b_id"), fmap.alias("_fb"))
-    # Features are those of the pool (at most 100 players); models hold one row per user.
-    j = (
-        join_small(candidates, models.select("user_id", "intercept", "weights"), "user_id")
-        .join(F.broadcast(fa), "player_a_id")
-        .join(F.broadcast(fb), "player_b_id")
-    )
-    logit = F.col("intercept") + F.aggregate(
-        "weights",
-        F.lit(0.0),
-        lambda acc, w: acc
-        + w["coef"]
-        * ((F.try_element_at(F.col("_fa"), w["feature"]) - F.try_element_at(F.col("_fb"), w["feature"])) - w["mean"])
-        / _std(w),
-    )
-    j = j.withColumn("_logit", logit)
-    return j.select(
+def predict_pairs(users: DataFrame, pool: DataFrame, seen: DataFrame, features: DataFrame, models: DataFrame) -> DataFrame:
+    """The user's latest model applied to each of the user's open close pairs: P(A preferred) and the pick.
+
+    The logit of a pair is c + u(A) - u(B), so each player's utility u is worked
+    out once for each user. Models meet users before any pair exists.
+    """
+    pairs = _pair_array(pool_pairs(pool, band=True))
+    players = pool.join(features, "player_id").select(F.struct("pool_rank", feature_map().alias("x")).alias("p"))
+    by_rank = F.array_sort(F.collect_list("p"), lambda a, b: a["pool_rank"] - b["pool_rank"])
+    fitted = users.join(models.select("user_id", "intercept", "weights"), "user_id")
+    rows = attach_row(_open_places(fitted, pairs, seen), players.agg(by_rank.alias("players")))
+
+    def utility(player):
+        return F.aggregate("weights", F.lit(0.0), lambda acc, w: acc + w["coef"] * F.try_element_at(player["x"], w["feature"]) / _std(w))
+
+    rated = rows.select("user_id", "left", offset(F.col("intercept"), F.col("weights")).alias("c"), F.transform("players", utility).alias("u"))
+    placed = rated.select("user_id", "c", "u", F.explode("left").alias("place")).join(F.broadcast(pairs.select(F.posexplode("pairs").alias("place", "p")).select("place", "p.*")), "place")
+    logit = F.col("c") + (F.get("u", F.col("rank_a") - 1) - F.get("u", F.col("rank_b") - 1))
+    scored = placed.select("user_id", "player_a_id", "player_b_id", logit.alias("logit"))
+    return scored.select(
         "user_id",
         "player_a_id",
         "player_b_id",
-        (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_logit")))).alias("prob_a"),
-        F.when(F.col("_logit") > 0, F.lit("A")).otherwise(F.lit("B")).alias("pick"),
+        (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("logit")))).alias("prob_a"),
+        F.when(F.col("logit") > 0, F.lit("A")).otherwise(F.lit("B")).alias("pick"),
     )
 
 

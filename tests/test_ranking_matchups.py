@@ -7,6 +7,7 @@ from pickwise import constants as K
 from pickwise.operators import matchups as mu
 from pickwise.operators import ranking as rk
 from pickwise.operators import store
+from pickwise.plans import choice_jobs
 
 VIEW_SCHEMA = (
     "player_id long, season string, name string, position string, gp int, min double, pts double, fg3m double, "
@@ -98,3 +99,8 @@ def test_fallback_after_band_is_exhausted(spark):
     assert fb.where("user_id = 1").count() == 4950 - 1790 and fb.where("user_id = 2").count() == 0
     pick = mu.next_matchup(users, pool, band).collect()
     assert {r.user_id for r in pick} == {1, 2}
+
+
+def test_users_are_scored_in_several_tasks(spark, sf001):
+    """Few bytes of users become many rows of pairs, so they must not end up in one task."""
+    assert choice_jobs.predict_pairs(spark, sf001).select(F.spark_partition_id()).distinct().count() > 1

@@ -66,6 +66,16 @@ def test_fit_matches_numpy(spark, monkeypatch, most_pairs):
     assert all(0 <= r.held_accuracy <= 1 for r in found if r.fold == fits.MAIN[0])
 
 
+def test_owners_that_follow_each_other_in_a_task_keep_their_own_pairs(spark):
+    """More pairs than a task takes at once; models that need no description have accuracies only."""
+    pairs, data = made_up_pairs(spark, {1: 9000, 2: 8000, 3: 9000, 4: 30})
+    found = fits.fit_models(pairs.coalesce(1), ["user_id"], [fits.WHOLE, fits.MAIN], 42, described=[fits.WHOLE]).collect()
+    assert sorted((r.user_id, r.fold) for r in found) == sorted((user, fold) for user in data for fold in (-1, -2))
+    for r in found:
+        assert r.train_accuracy is not None and (r.coefs is None) == (r.fold == fits.MAIN[0])
+        assert r.coefs is None or np.allclose(r.coefs, expected_fit(*data[r.user_id])[0], rtol=1e-6, atol=1e-8)
+
+
 def test_both_ways_to_fit_agree_on_every_model(spark):
     pairs, _ = made_up_pairs(spark, {1: 60, 2: 7})
     models = [fits.MAIN, *fits.CURVE_MODELS]

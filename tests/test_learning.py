@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from pickwise.operators import fits
 from pickwise.operators import learning as L
+from pickwise.operators.fit_path import FitPath
+from pickwise.operators.newton import solve
 from pickwise.operators.ranks import group_row_number
 from pickwise.plans import model_jobs
 
@@ -168,3 +170,20 @@ def test_curve_sizes_are_nested():
         assert not (train[:, own] & held[:, own]).any() and held[:, own[0]].sum() == 37 - others
     train, held = fits.members(rank, 37, [fits.MAIN])
     assert held.sum() == 7 and (train ^ held).all()
+
+
+@pytest.mark.parametrize("tested", [False, True])
+def test_models_that_follow_from_each_other_equal_single_fits(tested):
+    """Each of a long row of models is the one that its pairs alone give, and so are its accuracies."""
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(12_000, 4)) * [1, 2, 3, 4]
+    x = np.where((rng.random(len(x)) < 1 / (1 + np.exp(-x @ [0.5, -0.2, 0.1, 0.0])))[:, None], x, -x)
+    nth, weight = rng.permutation(len(x)) + 1, rng.integers(1, 4, size=len(x)).astype(float)
+    path = FitPath(x, weight, nth, np.arange(9_000, 12_001, 20), 10.0, few=9_100)
+    b, found = path.fit(tested)
+    for k in range(0, len(b), 10):
+        own, w, std = x[nth <= path.marks[k]], weight[nth <= path.marks[k]], path.stds[k]
+        test = np.arange(len(own)) < (len(own) // 5 if tested else 0)
+        assert np.allclose(b[k], solve((own / std)[None], w[None], ~test[None, :, None])[0, 0], atol=1e-6)
+        right = w * ((own / std) @ b[k] > 0)
+        assert np.allclose(found[k], [2 * (~test).sum(), w[~test].sum(), right[~test].sum(), w[test].sum(), right[test].sum()])

@@ -156,9 +156,8 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many word pieces every document has, with digests of their ids and of the text decoded from them."""
     docs = read_table(spark, tables_dir, "documents")
-    ids = docs.select("doc_id", word_tokens.encode(F.col("text"), word_file()).alias("ids"))
-    decoded = ids.withColumn("decoded", word_tokens.decode(F.col("ids"), word_file()))
-    return decoded.select(
+    found = docs.select("doc_id", word_tokens.encode_and_decode(F.col("text"), word_file()).alias("found")).select("doc_id", "found.*")
+    return found.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -74,15 +74,31 @@ class WordEncoder:
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text; a null text is empty."""
-        found: list[bytes] = []
+        return [ids for part in self.encode_parts(texts) for ids in part]
+
+    def encode_parts(self, texts: Sequence[str | None]) -> Iterator[list[bytes]]:
+        """The same, some texts at a time."""
         for part in text_chunks(texts):
             pieces = [(text or "").encode().split() for text in texts[part]]  # bytes are split at ASCII white space only
             if self.kept > MOST_KEPT:
                 self.known.clear()
                 self.kept = 0
             self._learn({piece for own in pieces for piece in own}.difference(self.known))
-            found += [b"".join(map(self.known.__getitem__, own)) for own in pieces]
-        return found
+            yield [b"".join(map(self.known.__getitem__, own)) for own in pieces]
+
+
+class WordDecoder:
+    """The tokens of a vocabulary file by their ids."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        names = {i: token for token, i in content["model"]["vocab"].items()} | {t["id"]: t["content"] for t in content["added_tokens"]}
+        self.table = np.empty(max(names) + 1, object)
+        self.table[list(names)] = list(names.values())
+
+    def decode(self, ids: bytes | None) -> str:
+        return " ".join(self.table[np.frombuffer(ids or b"", "<u4")].tolist())
 
 
 def encode(text: Column, vocabulary: str) -> Column:
@@ -95,7 +111,8 @@ def encode(text: Column, vocabulary: str) -> Column:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = WordEncoder(vocabulary)
         for texts in batches:
-            yield pd.Series(encoder.encode(texts.tolist()), dtype=object)
+            for ids in encoder.encode_parts(texts.tolist()):
+                yield pd.Series(ids, dtype=object)
 
     return run(text)
 
@@ -108,12 +125,24 @@ def decode(ids: Column, vocabulary: str) -> Column:
 
     @F.pandas_udf("string")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        with open(vocabulary, encoding="utf-8") as file:
-            content = json.load(file)
-        names = {i: token for token, i in content["model"]["vocab"].items()} | {t["id"]: t["content"] for t in content["added_tokens"]}
-        table = np.empty(max(names) + 1, object)
-        table[list(names)] = list(names.values())
+        decoder = WordDecoder(vocabulary)
         for batch in batches:
-            yield pd.Series([" ".join(table[np.frombuffer(own or b"", "<u4")].tolist()) for own in batch], dtype=object)
+            yield pd.Series(list(map(decoder.decode, batch)), dtype=object)
 
     return run(ids)
+
+
+def encode_and_decode(text: Column, vocabulary: str) -> Column:
+    """Both ``ids`` as by ``encode`` and what ``decode`` makes of them, ``decoded``, in a struct.
+
+    One worker does both and passes on a few megabytes at a time, so a core needs the memory of one worker, not two.
+    """
+
+    @F.pandas_udf("ids binary, decoded string")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, decoder = WordEncoder(vocabulary), WordDecoder(vocabulary)
+        for texts in batches:
+            for ids in encoder.encode_parts(texts.tolist()):
+                yield pd.DataFrame({"ids": ids, "decoded": list(map(decoder.decode, ids))}, dtype=object)
+
+    return run(text)

@@ -81,6 +81,16 @@ def test_encoded_documents_are_those_of_the_library(spark, odd_dir):
     assert queries.encoded_documents(spark, odd_dir).count() == docs.count()
 
 
+def test_encoding_and_decoding_together_take_one_worker(spark):
+    docs = spark.createDataFrame([(k, f"Made-up text {k}, " * (k % 50)) for k in range(300)] + [(300, None)] + [(k, "é 中 " * 250_000) for k in range(301, 306)], DOCS)
+    both = docs.select("doc_id", word_tokens.encode_and_decode(F.col("text"), queries.word_file()).alias("found")).select("doc_id", "found.*")
+    ids = docs.withColumn("ids", word_tokens.encode(F.col("text"), queries.word_file()))
+    single = ids.select("doc_id", "ids", word_tokens.decode(F.col("ids"), queries.word_file()).alias("decoded"))
+    digests = ("doc_id", F.sha2("ids", 256), F.sha2(F.col("decoded").cast("binary"), 256))
+    assert sorted(both.select(*digests).collect()) == sorted(single.select(*digests).collect())
+    assert both._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize("kind", ["noise", "repeated", "constant", "single"])
 def test_components_match_numpy(kind):
     rng = np.random.default_rng(5)
